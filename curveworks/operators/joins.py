@@ -1,0 +1,28 @@
+"""Join helpers that keep broadcasts behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key list broadcast to filter a big table before it is parsed.
+# A million 8-byte keys is a few tens of MB per executor.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; stops counting past it."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def semi_join_checked(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Rows of ``big`` whose ``on`` value is in ``keys``.
+
+    When the key list is proven small it is broadcast, so the filter runs in
+    the scan tasks of ``big`` and nothing of ``big`` moves. Beyond the bound
+    the plain semi join is left to the planner (a shuffle join).
+    """
+    k = keys.select(on).distinct()
+    if fits(k, max_rows):
+        return big.join(F.broadcast(k), on, "left_semi")
+    return big.join(k, on, "left_semi")
