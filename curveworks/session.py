@@ -85,3 +85,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 __all__ = ["SESSION_SETTINGS", "build_session", "apply_settings", "checkpoint_root", "scratch_path",
            "local_path", "path_exists", "os"]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the curveworks package importable on the executors.
+
+    Steps that run Python in the executors call this first. The package is
+    zipped once per Spark application and registered with ``addPyFile``,
+    which serves it to every executor, including ones that join later.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="curveworks-pkg-")
+    archive = os.path.join(out_dir, "curveworks.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(pkg_dir):
+            for n in names:
+                if n.endswith(".py") or n.endswith(".sql"):
+                    full = os.path.join(base, n)
+                    zf.write(full, os.path.join("curveworks", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
