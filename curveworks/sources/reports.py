@@ -65,3 +65,16 @@ def report_scan_skips(rows: DataFrame) -> DataFrame:
               .when(F.lower(name).contains("combined"), F.lit("combined"))
               .when(F.col("_has_header") == 0, F.lit("no_header")))
     return files.select("report_file", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB) for report_scan_skips over the report_rows view.
+REPORT_SCAN_SKIPS_SQL = """
+SELECT report_file, reason FROM (
+  SELECT report_file,
+         CASE WHEN NOT ends_with(report_file, '.xlsx') THEN 'not_xlsx'
+              WHEN contains(lower(report_file), 'combined') THEN 'combined'
+              WHEN max(CASE WHEN sheet = 'Data_Vertical' AND row_pos = 0 THEN 1 ELSE 0 END) = 0 THEN 'no_header'
+         END AS reason
+  FROM report_rows GROUP BY report_file)
+WHERE reason IS NOT NULL
+"""

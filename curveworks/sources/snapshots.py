@@ -181,3 +181,24 @@ def collected_dates(files: DataFrame, header_lines: int = 2) -> DataFrame:
         F.array_contains(F.col("_norm"), "collected_date"))
     raw = _field(F.col("_norm"), F.col("cells"), "collected_date")
     return staged.select("file_id", "line_no", raw.alias("raw"), standardize_date(raw).alias("standardized"))
+
+
+# Reference SQL (DuckDB) for the snapshot folder listing, over a view named
+# snapshot_files; used to test snapshot_manifest.
+SNAPSHOT_MANIFEST_SQL = r"""
+WITH f AS (
+  SELECT file_id, path, modified_at, substr(path, 13) AS fname
+  FROM snapshot_files
+  WHERE starts_with(path, 'outputs_csv/') AND position('/' IN substr(path, 13)) = 0
+), s AS (
+  SELECT *,
+         CASE WHEN position('.' IN fname) > 0 THEN regexp_extract(fname, '^(.*)\.[^.]*$', 1) ELSE fname END AS stem,
+         CASE WHEN position('.' IN fname) > 0 THEN regexp_extract(fname, '\.([^.]*)$', 1) ELSE '' END AS extension
+  FROM f
+), p AS (SELECT *, string_split(stem, ' ~ ') AS parts FROM s)
+SELECT file_id, path, CAST(try_strptime(parts[1], '%Y-%m-%d') AS DATE) AS snapshot_date, parts[2] AS name,
+       TRY_CAST(substr(parts[3], 2) AS INTEGER) AS version, extension, modified_at
+FROM p
+WHERE len(parts) = 3 AND regexp_matches(parts[1], '^\d{4}-\d{2}-\d{2}$') AND regexp_matches(parts[3], '^v\d+$')
+  AND try_strptime(parts[1], '%Y-%m-%d') IS NOT NULL AND TRY_CAST(substr(parts[3], 2) AS INTEGER) IS NOT NULL
+"""
