@@ -114,3 +114,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("curveworks", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread(df, key: str):
+    """Spread a parse-heavy input over every core before the parse.
+
+    A scan yields one task per file split, so a few large files (or a
+    single row group) would parse on one core. When the input has fewer
+    partitions than the cluster's default parallelism, it is hash-
+    partitioned by ``key`` into that many; a wide input is left alone, so
+    on a large cluster nothing moves.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df

@@ -24,6 +24,7 @@ from curveworks.functions.text import (
     split_csv_line,
     strip_cr,
 )
+from curveworks.session import spread
 from curveworks.spec import QUOTE_FIELDS, UNUSED_COLUMNS
 
 SNAPSHOT_FOLDER = "outputs_csv"
@@ -101,7 +102,7 @@ def raw_snapshot_scan(files: DataFrame, header_lines: int = 2) -> DataFrame:
     A line with more or fewer fields than the header is kept as it is.
     """
     return (
-        _lines(files.select("file_id", "content"))
+        _lines(spread(files.select("file_id", "content"), "file_id"))
         .where((F.col("line_no") > header_lines) & (F.col("line") != ""))
         .select("file_id", "line_no", "header", split_csv_line(F.col("line")).alias("cells"))
     )
@@ -152,7 +153,7 @@ def clean_quotes(files: DataFrame, header_lines: int = 2, tokens=MISSING_TOKENS,
     """
     lines = F.split(F.col("content"), "\n", -1)
     norm = normalized_header(split_csv_line(strip_cr(F.get(lines, 0))))
-    per_file = files.select(
+    per_file = spread(files.select("file_id", "content"), "file_id").select(
         "file_id",
         *[F.array_position(norm, F.lit(c)).cast("int").alias(f"_i_{c}") for c in QUOTE_FIELDS],
         lines.alias("_lines"),
