@@ -94,7 +94,7 @@ def ingest_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot folder listing with date, name, version and time."""
-    return snap.snapshot_manifest(_files(spark, root))
+    return snap.snapshot_manifest(read_table(spark, root, "snapshot_files", for_parsing=False))
 
 
 def distinct_snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -373,7 +373,7 @@ def column_widths(spark: SparkSession, root: str) -> DataFrame:
 def page_archive_sink(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Archive every captured page once and read the archive back."""
     dest = dest or scratch_path(spark, "page-archive")
-    pages = read_table(spark, root, "quote_pages").dropDuplicates(["page_id"])
+    pages = read_table(spark, root, "quote_pages", for_parsing=False).dropDuplicates(["page_id"])
     ssink.archive_pages(spark, pages, dest)
     return ssink.read_archive(spark, dest)
 

@@ -116,3 +116,43 @@ def date_span(history: DataFrame) -> DataFrame:
     """First and last collected date of the history, as text; one row, two
     nulls when the history is empty."""
     return history.agg(F.min("collected_date").alias("first_date"), F.max("collected_date").alias("last_date"))
+
+
+def _combined_history_sql() -> str:
+    from curveworks.spec import DEFAULT_TEMPLATE
+
+    number = "'\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'"
+
+    def price(cell):
+        return (f"CASE WHEN regexp_full_match({cell}, {number}) "
+                f"THEN TRY_CAST(trim({cell}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END")
+
+    prices = set(DEFAULT_SPEC.price_headers().values()) | set(DEFAULT_SPEC.per_gallon)
+    cols = []
+    for i, h in enumerate(DEFAULT_TEMPLATE, start=1):
+        cell = f"cells[{i}]"
+        expr = f"TRY_CAST({cell} AS INTEGER)" if h == "Month Rank" else price(cell) if h in prices else cell
+        cols.append(f"{expr} AS {snake_name(h)}")
+    checked = " OR ".join(f"{price(f'cells[list_position(header, {chr(39)}{c}{chr(39)})]')} IS NULL"
+                          for c in DEFAULT_SPEC.checked_prices)
+    fp = "md5(array_to_string(list_transform({x}, lambda n: coalesce(n, '')), '~'))"
+    return f"""
+WITH r AS (SELECT DISTINCT report_file, sheet, row_pos, cells FROM report_rows),
+dv AS (SELECT * FROM r WHERE sheet = 'Data_Vertical' AND ends_with(report_file, '.xlsx')
+                        AND NOT contains(lower(report_file), 'combined')),
+hdr AS (SELECT report_file, cells AS header FROM dv WHERE row_pos = 0),
+scan AS (SELECT split_part(d.report_file, '.', 1) AS report_id, d.row_pos - 1 AS pos, h.header, d.cells
+         FROM dv d JOIN hdr h ON d.report_file = h.report_file WHERE d.row_pos >= 1),
+tpl AS (SELECT {fp.format(x='columns')} AS fp FROM report_templates WHERE name = 'default'),
+gated AS (SELECT s.*, CASE WHEN {checked} THEN 1 ELSE 0 END AS incomplete
+          FROM scan s WHERE {fp.format(x='s.header')} = (SELECT fp FROM tpl)),
+w AS (SELECT *, max(pos) FILTER (WHERE incomplete = 0) OVER (PARTITION BY report_id) AS l,
+             max(pos) OVER (PARTITION BY report_id) AS last FROM gated),
+kept AS (SELECT * FROM w WHERE CASE WHEN l = last THEN true WHEN l IS NOT NULL THEN pos < l ELSE pos < last END)
+SELECT report_id, CAST(pos AS INTEGER) AS pos, {", ".join(cols)} FROM kept
+"""
+
+
+# Reference SQL (DuckDB) for combined_history with the default template,
+# over the report_rows and report_templates views.
+COMBINED_HISTORY_SQL = _combined_history_sql()

@@ -134,3 +134,33 @@ def snapshot_rejects(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFr
             .select("file_id", F.lit("duplicate_quote").alias("reason"), "path",
                     F.col("_k").cast("string").alias("detail")))
     return not_listed.unionByName(no_data).unionByName(pruned).unionByName(dups)
+
+
+def _backfill_sql() -> str:
+    from curveworks.plans.curves import DAILY_CURVE_SQL
+    from curveworks.sources.snapshots import SNAPSHOT_MANIFEST_SQL
+
+    return f"""
+WITH manifest AS ({SNAPSHOT_MANIFEST_SQL}),
+curve AS ({DAILY_CURVE_SQL}),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, name
+                                              ORDER BY version DESC, modified_at DESC, path DESC) AS rn
+                 FROM manifest) WHERE rn = 1),
+cand AS (
+  SELECT l.file_id, l.name, l.snapshot_date, l.version, c.collected_date AS report_date
+  FROM latest l JOIN curve c ON c.file_id = l.file_id AND c.pos = 0),
+win AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name, report_date
+                                              ORDER BY snapshot_date DESC, version DESC) AS rn
+                 FROM cand) WHERE rn = 1)
+SELECT w.name, w.report_date, c.file_id, c.pos, c.lookup_key, c.month, c.month_rank, c.brent, c.gasoline_rbob,
+       c.nyh_ulsd_heating_oil, c.usgc_hsfo_bbl, c.usgc_ulsd, c.wti, c.updated_time_zone, c.collected_date,
+       c.updated_date, c.updated_time, c.usgc_hsfo
+FROM curve c JOIN win w ON c.file_id = w.file_id
+"""
+
+
+# Reference SQL (DuckDB) for backfill with the default template, over the
+# snapshot_files view.
+BACKFILL_SQL = _backfill_sql()

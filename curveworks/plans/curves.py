@@ -131,3 +131,76 @@ def lookup_keys(pivoted: DataFrame, coalesced: DataFrame) -> DataFrame:
             .select("file_id", "month", "month_rank", "ordinal",
                     F.concat(F.col("collected_date"), F.lit(" - "), F.col("ordinal").cast("string"))
                     .alias("lookup_key")))
+
+
+def _month_case(token: str) -> str:
+    from curveworks.functions.dates import MONTH_ABBREVIATIONS
+    arms = " ".join(f"WHEN '{m}' THEN '{i:02d}'" for i, m in enumerate(MONTH_ABBREVIATIONS, start=1))
+    return f"(CASE {token} {arms} END)"
+
+
+def _daily_curve_sql() -> str:
+    from curveworks.sources.snapshots import CLEAN_QUOTES_SQL
+
+    clock = "'(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])'"
+    price = ("CASE WHEN regexp_full_match(prior_settle, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+             "THEN TRY_CAST(trim(prior_settle, ' \t\n\r\f' || chr(11)) AS DOUBLE) END")
+    prices = ",\n    ".join(
+        f"max(CASE WHEN metric_id = '{m}' THEN price END) AS {snake_name(h)}"
+        for m, h in DEFAULT_SPEC.price_headers().items())
+    meta = ",\n    ".join(
+        f"arg_min({c}, metric_id) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+        for c in ("updated_time_zone", "collected_date", "updated_date", "updated_time"))
+    return f"""
+WITH q AS ({CLEAN_QUOTES_SQL}),
+t AS (SELECT *, string_split(updated, ' ') AS tok FROM q),
+p AS (
+  SELECT *, len(tok) >= 3 AND regexp_full_match(tok[1], {clock}) AS ok,
+         TRY_CAST(split_part(tok[1], ':', 1) AS INTEGER) AS hh, TRY_CAST(split_part(tok[1], ':', 2) AS INTEGER) AS mi
+  FROM t
+),
+u AS (
+  SELECT file_id, metric_id, month, {price} AS price, collected_date,
+    CASE WHEN updated IS NULL THEN NULL WHEN ok
+         THEN tok[-1] || '-' || coalesce({_month_case('tok[-2]')}, 'None') || '-' || tok[-3] ELSE '_' END AS updated_date,
+    CASE WHEN updated IS NULL THEN NULL WHEN ok
+         THEN lpad(CAST(CASE WHEN hh % 12 = 0 THEN 12 ELSE hh % 12 END AS VARCHAR), 2, '0') || ':'
+              || lpad(CAST(mi AS VARCHAR), 2, '0') || ' ' || CASE WHEN hh < 12 THEN 'AM' ELSE 'PM' END
+         ELSE '-' END AS updated_time,
+    CASE WHEN updated IS NULL THEN NULL WHEN ok THEN tok[2] ELSE '-' END AS updated_time_zone
+  FROM p
+),
+bad AS (SELECT DISTINCT file_id FROM q GROUP BY file_id, metric_id, month HAVING count(*) > 1),
+g AS (
+  SELECT file_id, month,
+    {prices},
+    {meta}
+  FROM u WHERE file_id NOT IN (SELECT file_id FROM bad)
+  GROUP BY file_id, month
+),
+r AS (
+  SELECT *, CASE WHEN contains(month, '-') THEN string_split(month, '-') ELSE string_split(month, ' ') END AS mp FROM g
+),
+k AS (
+  SELECT *, regexp_full_match(mp[1], '[0-9]+') AS yf FROM r
+),
+ranked AS (
+  SELECT *, CASE WHEN len(mp) = 2 THEN TRY_CAST('20' || right(CASE WHEN yf THEN mp[1] ELSE mp[2] END, 2)
+        || {_month_case("upper(left(CASE WHEN yf THEN mp[2] ELSE mp[1] END, 1)) || lower(substr(CASE WHEN yf THEN mp[2] ELSE mp[1] END, 2))")}
+        AS INTEGER) END AS month_rank
+  FROM k
+),
+o AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY file_id ORDER BY month_rank NULLS LAST, month) - 1 AS INTEGER) AS pos
+  FROM ranked
+)
+SELECT file_id, pos, collected_date || ' - ' || CAST(pos AS VARCHAR) AS lookup_key, month, month_rank,
+       brent, gasoline_rbob, nyh_ulsd_heating_oil, usgc_hsfo_bbl, usgc_ulsd, wti,
+       updated_time_zone, collected_date, updated_date, updated_time, usgc_hsfo_bbl / 42.0 AS usgc_hsfo
+FROM o
+"""
+
+
+# Reference SQL (DuckDB) for daily_curve with the default template, over the
+# snapshot_files view.
+DAILY_CURVE_SQL = _daily_curve_sql()

@@ -117,13 +117,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def spread(df, key: str):
-    """Spread a parse-heavy input over every core before the parse.
+    """Spread a parse-heavy table scan over every core before the parse.
 
     A scan yields one task per file split, so a few large files (or a
-    single row group) would parse on one core. When the input has fewer
+    single row group) would parse on one core. When the scan has fewer
     partitions than the cluster's default parallelism, it is hash-
-    partitioned by ``key`` into that many; a wide input is left alone, so
-    on a large cluster nothing moves.
+    partitioned by ``key`` into that many; a wide scan is left alone, so on
+    a large cluster nothing moves. Meant for plain scans (counting the
+    partitions of a plan with exchanges would run them).
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

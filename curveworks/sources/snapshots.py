@@ -24,7 +24,6 @@ from curveworks.functions.text import (
     split_csv_line,
     strip_cr,
 )
-from curveworks.session import spread
 from curveworks.spec import QUOTE_FIELDS, UNUSED_COLUMNS
 
 SNAPSHOT_FOLDER = "outputs_csv"
@@ -102,7 +101,7 @@ def raw_snapshot_scan(files: DataFrame, header_lines: int = 2) -> DataFrame:
     A line with more or fewer fields than the header is kept as it is.
     """
     return (
-        _lines(spread(files.select("file_id", "content"), "file_id"))
+        _lines(files.select("file_id", "content"))
         .where((F.col("line_no") > header_lines) & (F.col("line") != ""))
         .select("file_id", "line_no", "header", split_csv_line(F.col("line")).alias("cells"))
     )
@@ -153,7 +152,7 @@ def clean_quotes(files: DataFrame, header_lines: int = 2, tokens=MISSING_TOKENS,
     """
     lines = F.split(F.col("content"), "\n", -1)
     norm = normalized_header(split_csv_line(strip_cr(F.get(lines, 0))))
-    per_file = spread(files.select("file_id", "content"), "file_id").select(
+    per_file = files.select(
         "file_id",
         *[F.array_position(norm, F.lit(c)).cast("int").alias(f"_i_{c}") for c in QUOTE_FIELDS],
         lines.alias("_lines"),
@@ -203,3 +202,61 @@ FROM p
 WHERE len(parts) = 3 AND regexp_matches(parts[1], '^\d{4}-\d{2}-\d{2}$') AND regexp_matches(parts[3], '^v\d+$')
   AND try_strptime(parts[1], '%Y-%m-%d') IS NOT NULL AND TRY_CAST(substr(parts[3], 2) AS INTEGER) IS NOT NULL
 """
+
+
+# Reference SQL (DuckDB) for clean_quotes over the snapshot_files view:
+# lines split at LF with a trailing CR removed, fields split with
+# double-quote quoting, columns found by normalized header name.
+CLEAN_QUOTES_SQL = r"""
+WITH f AS (
+  SELECT file_id, string_split(content, chr(10)) AS lines FROM snapshot_files
+), h AS (
+  SELECT file_id, lines,
+         list_transform(
+           list_transform(
+             regexp_extract_all(regexp_replace(lines[1], '\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+             lambda x: CASE WHEN length(x) >= 2 AND x[1] = '"' AND x[-1] = '"'
+                       THEN replace(x[2:-2], '""', '"') ELSE x END),
+           lambda x: replace(replace(lower(x), ' ', '_'), '_/_', '_')) AS norm
+  FROM f
+), i AS (
+  SELECT file_id, lines,
+         coalesce(list_position(norm, 'metric_id'), 0) AS i_m, coalesce(list_position(norm, 'month'), 0) AS i_mo,
+         coalesce(list_position(norm, 'prior_settle'), 0) AS i_p, coalesce(list_position(norm, 'updated'), 0) AS i_u,
+         coalesce(list_position(norm, 'collected_date'), 0) AS i_c
+  FROM h
+), l AS (
+  SELECT file_id, i_m, i_mo, i_p, i_u, i_c, n AS line_no, regexp_replace(lines[n], '\r$', '') AS line
+  FROM (SELECT *, generate_subscripts(lines, 1) AS n FROM i)
+  WHERE n >= 3 AND least(i_m, i_mo, i_p, i_u, i_c) > 0
+), c AS (
+  SELECT file_id, line_no, i_m, i_mo, i_p, i_u, i_c,
+         list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda x: CASE WHEN length(x) >= 2 AND x[1] = '"' AND x[-1] = '"'
+                     THEN replace(x[2:-2], '""', '"') ELSE x END) AS cells
+  FROM l WHERE line <> ''
+), v AS (
+  SELECT file_id, CAST(line_no AS INTEGER) AS line_no,
+         CASE WHEN cells[i_m] = '' OR cells[i_m] IN ('N/A', 'NA', 'NaN', 'null') THEN NULL ELSE cells[i_m] END AS metric_id,
+         CASE WHEN cells[i_mo] = '' OR cells[i_mo] IN ('N/A', 'NA', 'NaN', 'null') THEN NULL ELSE cells[i_mo] END AS month,
+         CASE WHEN cells[i_p] = '' OR cells[i_p] IN ('N/A', 'NA', 'NaN', 'null') THEN NULL ELSE cells[i_p] END AS prior_settle,
+         CASE WHEN cells[i_u] = '' OR cells[i_u] IN ('N/A', 'NA', 'NaN', 'null') THEN NULL ELSE cells[i_u] END AS updated,
+         CASE WHEN cells[i_c] = '' OR cells[i_c] IN ('N/A', 'NA', 'NaN', 'null') THEN NULL ELSE cells[i_c] END AS raw_date
+  FROM c
+), d AS (
+  SELECT *, CASE WHEN contains(raw_date, '/') THEN string_split(raw_date, '/') ELSE string_split(raw_date, '-') END AS dp
+  FROM v
+), s AS (
+  SELECT *,
+         CASE WHEN contains(raw_date, '/') THEN dp[3] ELSE dp[1] END AS y,
+         CASE WHEN contains(raw_date, '/') THEN dp[1] ELSE dp[2] END AS m,
+         CASE WHEN contains(raw_date, '/') THEN dp[2] ELSE dp[3] END AS dd
+  FROM d
+)
+SELECT file_id, line_no, metric_id, month, prior_settle, updated,
+       CASE WHEN raw_date IS NULL OR raw_date = '' OR len(dp) <> 3 THEN NULL
+            ELSE (CASE WHEN length(y) >= 4 THEN y ELSE lpad(y, 4, '0') END) || '-'
+                 || (CASE WHEN length(m) >= 2 THEN m ELSE lpad(m, 2, '0') END) || '-'
+                 || (CASE WHEN length(dd) >= 2 THEN dd ELSE lpad(dd, 2, '0') END) END AS collected_date
+FROM s
+"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curveworks.session import spread
+
 # Fixed input schemas, so no job infers a schema or lists footers twice.
 SCHEMAS = {
     "instruments": "row_pos bigint, name string, href string",
@@ -21,6 +23,16 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One stored table by name, with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+# Tables whose text columns are parsed, and the key their rows spread on.
+PARSED_TABLES = {"snapshot_files": "file_id", "quote_pages": "page_id"}
+
+
+def read_table(spark: SparkSession, root: str, name: str, for_parsing: bool = True) -> DataFrame:
+    """One stored table by name, with its fixed schema. Tables whose text is
+    parsed are spread over every core when the scan is narrower than the
+    cluster (see :func:`curveworks.session.spread`); jobs that only read
+    listing columns pass ``for_parsing=False``."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if for_parsing and name in PARSED_TABLES:
+        df = spread(df, PARSED_TABLES[name])
+    return df
