@@ -21,6 +21,7 @@ from curveworks.operators.profile import column_widths as _column_widths
 from curveworks.plans import backfill as bf
 from curveworks.plans import curves as cv
 from curveworks.plans import nightly as nt
+from curveworks.plans import publish as pub
 from curveworks.session import scratch_path
 from curveworks.sinks import reports as rsink
 from curveworks.sinks import snapshots as ssink
@@ -75,9 +76,10 @@ def drop_footer(spark: SparkSession, root: str) -> DataFrame:
     return pg.drop_footer(_parsed(spark, root))
 
 
-def tag_provenance(spark: SparkSession, root: str) -> DataFrame:
-    """Page rows tagged with instrument and capture time."""
-    return pg.tag_provenance(_parsed(spark, root))
+def tag_provenance(spark: SparkSession, root: str, legacy: bool = False) -> DataFrame:
+    """Page rows tagged with instrument and capture time (``legacy``: one
+    full time stamp and no date, as the older collector wrote)."""
+    return pg.tag_provenance(_parsed(spark, root), legacy=legacy)
 
 
 def union_instruments(spark: SparkSession, root: str) -> DataFrame:
@@ -85,9 +87,11 @@ def union_instruments(spark: SparkSession, root: str) -> DataFrame:
     return pg.union_instruments(_parsed(spark, root))
 
 
-def ingest_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Raw snapshot rows of every collection run."""
-    return pg.ingest_pages(_parsed(spark, root))
+def ingest_pages(spark: SparkSession, root: str, archive_dest: str | None = None) -> DataFrame:
+    """Raw snapshot rows of every collection run; with ``archive_dest`` the
+    pages used are archived there too."""
+    rows, _ = pub.ingest_and_archive(spark, root, archive_dest)
+    return rows
 
 
 # ---- snapshot folder -------------------------------------------------------
@@ -285,14 +289,9 @@ def daily_context(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_report_sink(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
-    """Publish the backfill's daily reports and read the data table back."""
-    dest = dest or scratch_path(spark, "daily-reports")
-    template = _template(spark, root)
-    data = backfill(spark, root)
-    reports = data.select(F.col("name").alias("report_name"), "report_date").distinct()
-    context = ctx.daily_context(reports, ctx.catalog_entries(read_table(spark, root, "instruments")))
-    rsink.write_daily_reports(data, context, dest, template)
-    return rsink.read_daily_reports(spark, dest, template)
+    """Publish the backfill's daily reports (and its rejects) and read the
+    data table back."""
+    return pub.publish_backfill(spark, root, dest or scratch_path(spark, "daily-reports"))
 
 
 def daily_report_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -355,12 +354,11 @@ def combined_context(spark: SparkSession, root: str) -> DataFrame:
 
 def combined_report_sink(spark: SparkSession, root: str, destinations=None, base_name: str = "Combined History",
                          fmt: str = "parquet") -> DataFrame:
-    """Write the combined history and context to every destination."""
+    """Write the combined history, its context and the gate's rejects to
+    every destination; one row per destination with the path used."""
     destinations = destinations or [scratch_path(spark, "combined-a"), scratch_path(spark, "combined-b")]
-    history = combined_history(spark, root)
-    context = combined_context(spark, root)
-    run_date = nt.latest_run_date(read_table(spark, root, "quote_pages"))
-    return rsink.write_combined(spark, history, context, destinations, base_name, run_date, fmt)
+    written, _ = pub.publish_combined_history(spark, root, destinations, base_name, fmt)
+    return written
 
 
 def column_widths(spark: SparkSession, root: str) -> DataFrame:
