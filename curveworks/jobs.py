@@ -38,6 +38,10 @@ def _files(spark, root):
     return read_table(spark, root, "snapshot_files")
 
 
+def _listing(spark, root):
+    return read_table(spark, root, "snapshot_files", for_parsing=False)
+
+
 def _quotes(spark, root):
     return snap.clean_quotes(_files(spark, root))
 
@@ -98,7 +102,7 @@ def ingest_pages(spark: SparkSession, root: str, archive_dest: str | None = None
 
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot folder listing with date, name, version and time."""
-    return snap.snapshot_manifest(read_table(spark, root, "snapshot_files", for_parsing=False))
+    return snap.snapshot_manifest(_listing(spark, root))
 
 
 def distinct_snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +245,7 @@ def display_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot files the curve job cannot use, with every reason."""
-    return bf.snapshot_rejects(_files(spark, root))
+    return bf.snapshot_rejects(_files(spark, root), listing_files=_listing(spark, root))
 
 
 def missing_instruments(spark: SparkSession, root: str) -> DataFrame:
@@ -268,12 +272,12 @@ def report_date(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill(spark: SparkSession, root: str) -> DataFrame:
     """Daily report rows of the latest snapshot of every date and name."""
-    return bf.backfill(_files(spark, root), _template(spark, root))
+    return bf.backfill(_files(spark, root), _template(spark, root), listing=_listing(spark, root))
 
 
 def report_date_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Report dates claimed by several latest snapshots, and the winner."""
-    return bf.report_date_conflicts(_files(spark, root))
+    return bf.report_date_conflicts(_files(spark, root), listing=_listing(spark, root))
 
 
 def source_catalog(spark: SparkSession, root: str) -> DataFrame:

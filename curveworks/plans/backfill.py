@@ -63,14 +63,16 @@ def pick_reports(curves: DataFrame, identity: DataFrame) -> DataFrame:
     return rows.withColumn("_best", best).where(rank == F.col("_best")).drop("_best")
 
 
-def backfill(files: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
+def backfill(files: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC, listing: DataFrame | None = None
+             ) -> DataFrame:
     """Curve rows of every published daily report: ``name``,
     ``report_date``, ``file_id``, ``pos`` and the template's columns.
 
     A latest version that cannot be shaped leaves its date and name without
-    a report; an older version is never used instead.
+    a report; an older version is never used instead. ``listing`` is the
+    same folder read for its listing columns only (default: ``files``).
     """
-    manifest = snapshot_manifest(files)
+    manifest = snapshot_manifest(files if listing is None else listing)
     identity, kept = latest_files(files, manifest)
     curves = shape_curves(clean_quotes(kept), "file_id", spec)
     projected = template_projection(curves, template, "file_id", spec, extra=("report_date",))
@@ -78,10 +80,11 @@ def backfill(files: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC) -> Data
         "name", "report_date", "file_id", "pos", *[snake_name(h) for h in template])
 
 
-def report_date_conflicts(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
+def report_date_conflicts(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC,
+                          listing: DataFrame | None = None) -> DataFrame:
     """Report dates claimed by two or more latest snapshots of one name, the
     one the published report keeps and the ones it drops."""
-    manifest = snapshot_manifest(files)
+    manifest = snapshot_manifest(files if listing is None else listing)
     identity, kept = latest_files(files, manifest)
     heads = shape_curves(clean_quotes(kept), "file_id", spec).where(F.col("pos") == 0).select(
         "file_id", "report_date")
@@ -116,12 +119,14 @@ def missing_instruments(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC,
                 F.array_contains(F.col("_have"), c), F.lit(False)))).alias("metric_id")))
 
 
-def snapshot_rejects(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
+def snapshot_rejects(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC, listing_files: DataFrame | None = None
+                     ) -> DataFrame:
     """Snapshot files the curve job cannot use, one row per reason:
     ``not_in_manifest``, ``no_data``, ``missing_column`` (detail: the
     missing fields) and ``duplicate_quote`` (detail: how many keys repeat)."""
-    listing = files.select("file_id", "path")
-    manifest = snapshot_manifest(files).select("file_id")
+    src = files if listing_files is None else listing_files
+    listing = src.select("file_id", "path")
+    manifest = snapshot_manifest(src).select("file_id")
     not_listed = listing.join(manifest, "file_id", "left_anti").select(
         "file_id", F.lit("not_in_manifest").alias("reason"), "path", F.lit(None).cast("string").alias("detail"))
     with_rows = raw_snapshot_scan(files).select("file_id").distinct()

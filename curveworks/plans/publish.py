@@ -36,12 +36,13 @@ def publish_backfill(spark: SparkSession, root: str, dest: str, spec: CurveSpec
     return the published data rows as read back."""
     template = template_columns(read_table(spark, root, "report_templates"))
     files = read_table(spark, root, "snapshot_files")
-    data = bf.backfill(files, template, spec).persist()
+    listing = read_table(spark, root, "snapshot_files", for_parsing=False)
+    data = bf.backfill(files, template, spec, listing=listing).persist()
     try:
         reports = data.select(F.col("name").alias("report_name"), "report_date").distinct()
         entries = ctx.catalog_entries(read_table(spark, root, "instruments"))
         rsink.write_daily_reports(data, ctx.daily_context(reports, entries, spec.source_label), dest, template, spec)
-        bf.snapshot_rejects(files, spec).write.mode("overwrite").parquet(f"{dest}/_rejects")
+        bf.snapshot_rejects(files, spec, listing_files=listing).write.mode("overwrite").parquet(f"{dest}/_rejects")
     finally:
         data.unpersist()
     return rsink.read_daily_reports(spark, dest, template, spec)

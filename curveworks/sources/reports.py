@@ -32,16 +32,21 @@ def daily_report_scan(rows: DataFrame) -> DataFrame:
     One row per data row (sheet row 1 on): ``report_id``, ``pos`` (row - 1),
     ``header`` (the report's row 0) and ``cells`` as stored. Repeated copies
     of a sheet row count once; reports without a header row give nothing.
+
+    Rows are hash-partitioned by ``report_id`` once; the header window, the
+    de-duplication and any later per-report window (the tail trim) all
+    reuse that partitioning, so the scan costs one exchange.
     """
-    data = rows.where((F.col("sheet") == DATA_SHEET) & is_report_file(F.col("report_file"))).select(
-        "report_file", "row_pos", "cells")
-    header = F.max(F.when(F.col("row_pos") == 0, F.col("cells"))).over(Window.partitionBy("report_file"))
+    data = (rows.where((F.col("sheet") == DATA_SHEET) & is_report_file(F.col("report_file")))
+            .select(report_id(F.col("report_file")).alias("report_id"), "report_file", "row_pos", "cells")
+            .repartition("report_id"))
+    header = F.max(F.when(F.col("row_pos") == 0, F.col("cells"))).over(
+        Window.partitionBy("report_id", "report_file"))
     return (
         data.withColumn("header", header)
-        .dropDuplicates(["report_file", "row_pos"])
+        .dropDuplicates(["report_id", "report_file", "row_pos"])
         .where((F.col("row_pos") >= 1) & F.col("header").isNotNull())
-        .select(report_id(F.col("report_file")).alias("report_id"), (F.col("row_pos") - 1).cast("int").alias("pos"),
-                "header", "cells")
+        .select("report_id", (F.col("row_pos") - 1).cast("int").alias("pos"), "header", "cells")
     )
 
 
