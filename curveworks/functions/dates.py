@@ -37,14 +37,12 @@ def _pad(part: Column, width: int) -> Column:
     return F.lpad(part, F.greatest(F.length(part), F.lit(width)), "0")
 
 
-def standardize_date(raw: Column) -> Column:
-    """M/D/Y (when the text holds '/') or Y-M-D text to zero-padded
-    YYYY-MM-DD text. Nothing is validated or trimmed; anything but exactly
-    three parts, and null or empty input, gives null."""
-    slash = F.split(raw, "/", -1)
-    dash = F.split(raw, "-", -1)
+def _date_parts(raw: Column) -> Column:
+    return F.when(F.instr(raw, "/") > 0, F.split(raw, "/", -1)).otherwise(F.split(raw, "-", -1))
+
+
+def _standardized(raw: Column, parts: Column) -> Column:
     has_slash = F.instr(raw, "/") > 0
-    parts = F.when(has_slash, slash).otherwise(dash)
     year = F.when(has_slash, F.get(parts, 2)).otherwise(F.get(parts, 0))
     month = F.when(has_slash, F.get(parts, 0)).otherwise(F.get(parts, 1))
     day = F.when(has_slash, F.get(parts, 1)).otherwise(F.get(parts, 2))
@@ -52,24 +50,27 @@ def standardize_date(raw: Column) -> Column:
     return F.when(raw.isNull() | (raw == "") | (F.size(parts) != 3), F.lit(None).cast("string")).otherwise(out)
 
 
-def parse_updated(updated: Column) -> Column:
-    """Split a last-updated stamp like ``16:05:09 CT 03 Apr 2024`` into a
-    struct of ``date``, ``time_24``, ``time_12`` and ``zone``.
+def standardize_date(raw: Column) -> Column:
+    """M/D/Y (when the text holds '/') or Y-M-D text to zero-padded
+    YYYY-MM-DD text. Nothing is validated or trimmed; anything but exactly
+    three parts, and null or empty input, gives null."""
+    return _standardized(raw, _date_parts(raw))
 
-    The stamp is split at single spaces. With a valid clock time first and at
-    least three tokens: date is ``{t[-1]}-{month_number(t[-2])}-{t[-3]}``
-    ('None' for an unknown month, the day left unpadded), time_24 the first
-    token, time_12 that time as ``hh:mm AM/PM``, zone the second token, kept
-    as a label. Otherwise the fields are ``_``, ``-``, ``-``, ``-``. A null
-    stamp gives null fields.
-    """
-    tokens = F.split(updated, " ", -1)
+
+def with_standardized_date(df, column: str, out: str):
+    """``df`` plus ``out``, the :func:`standardize_date` form of ``column``,
+    splitting the date once per row into a helper column."""
+    staged = df.withColumn("_date_parts", _date_parts(F.col(column)))
+    return staged.withColumn(out, _standardized(F.col(column), F.col("_date_parts"))).drop("_date_parts")
+
+
+def _updated_fields(updated: Column, tokens: Column, valid: Column) -> dict[str, Column]:
+    """The four parsed fields of a stamp, given its tokens and whether it
+    holds a valid clock time and at least three tokens."""
     n = F.size(tokens)
     t0 = F.get(tokens, 0)
-    clock = F.regexp_extract(t0, CLOCK_PATTERN, 0)
-    valid = (n >= 3) & (clock != "")
-    hour = F.regexp_extract(t0, CLOCK_PATTERN, 1).cast("int")
-    minute = F.regexp_extract(t0, CLOCK_PATTERN, 2).cast("int")
+    hour = F.substring_index(t0, ":", 1).try_cast("int")
+    minute = F.get(F.split(t0, ":", -1), 1).try_cast("int")
     hour12 = F.when(hour % 12 == 0, F.lit(12)).otherwise(hour % 12)
     time_12 = F.concat(
         F.lpad(hour12.cast("string"), 2, "0"), F.lit(":"),
@@ -86,12 +87,48 @@ def parse_updated(updated: Column) -> Column:
     def pick(good: Column, bad: str) -> Column:
         return F.when(updated.isNull(), null).when(valid, good).otherwise(F.lit(bad))
 
-    return F.struct(
-        pick(date, "_").alias("date"),
-        pick(t0, "-").alias("time_24"),
-        pick(time_12, "-").alias("time_12"),
-        pick(F.get(tokens, 1), "-").alias("zone"),
-    )
+    return {"date": pick(date, "_"), "time_24": pick(t0, "-"), "time_12": pick(time_12, "-"),
+            "zone": pick(F.get(tokens, 1), "-")}
+
+
+def _stamp_tokens(updated: Column) -> Column:
+    return F.split(updated, " ", -1)
+
+
+def _stamp_valid(tokens: Column) -> Column:
+    return (F.size(tokens) >= 3) & F.get(tokens, 0).rlike(CLOCK_PATTERN)
+
+
+def parse_updated(updated: Column) -> Column:
+    """Split a last-updated stamp like ``16:05:09 CT 03 Apr 2024`` into a
+    struct of ``date``, ``time_24``, ``time_12`` and ``zone``.
+
+    The stamp is split at single spaces. With a valid clock time first and at
+    least three tokens: date is ``{t[-1]}-{month_number(t[-2])}-{t[-3]}``
+    ('None' for an unknown month, the day left unpadded), time_24 the first
+    token, time_12 that time as ``hh:mm AM/PM``, zone the second token, kept
+    as a label. Otherwise the fields are ``_``, ``-``, ``-``, ``-``. A null
+    stamp gives null fields.
+    """
+    tokens = _stamp_tokens(updated)
+    fields = _updated_fields(updated, tokens, _stamp_valid(tokens))
+    return F.struct(*[c.alias(k) for k, c in fields.items()])
+
+
+def with_updated_fields(df, column: str, names: dict[str, str]):
+    """``df`` plus the parsed fields of its stamp column ``column``, named by
+    ``names`` (field -> output column; fields are date, time_24, time_12,
+    zone).
+
+    Same rule as :func:`parse_updated`, but the stamp is split and checked
+    once per row into helper columns, which Spark keeps as their own
+    projection because they are used many times; the nested form would
+    repeat the split for every field.
+    """
+    staged = (df.withColumn("_stamp_tok", _stamp_tokens(F.col(column)))
+              .withColumn("_stamp_ok", _stamp_valid(F.col("_stamp_tok"))))
+    fields = _updated_fields(F.col(column), F.col("_stamp_tok"), F.col("_stamp_ok"))
+    return staged.withColumns({out: fields[f] for f, out in names.items()}).drop("_stamp_tok", "_stamp_ok")
 
 
 def contract_month_rank(label: Column) -> Column:

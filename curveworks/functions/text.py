@@ -22,20 +22,27 @@ MISSING_TOKENS = ("N/A", "NA", "NaN", "null")
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def csv_raw_fields(line: Column) -> Column:
+    """The fields of one CSV line as written, quotes still on."""
+    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+
+
+def csv_unquote(field: Column) -> Column:
+    """A written CSV field's value: a double-quoted field loses its quotes
+    and a doubled quote inside becomes one."""
+    return F.when(
+        field.startswith('"') & field.endswith('"') & (F.length(field) >= 2),
+        F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(field)
+
+
 def split_csv_line(line: Column) -> Column:
     """Split one CSV line into its fields, honouring double-quote quoting.
 
     A quoted field may hold commas; a doubled quote inside it is one quote.
     An empty field is empty text.
     """
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.rlike('^".*"$') & (F.length(f) >= 2),
-            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    return F.transform(csv_raw_fields(line), csv_unquote)
 
 
 def strip_cr(line: Column) -> Column:

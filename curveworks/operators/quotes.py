@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curveworks.functions.dates import contract_month_rank, month_number, parse_updated, standardize_date
+from curveworks.functions.dates import (
+    contract_month_rank,
+    month_number,
+    parse_updated,
+    standardize_date,
+    with_updated_fields,
+)
 from curveworks.functions.prices import to_price
 
 UPDATED_PARTS = ("last_updated_date", "last_updated_time_military", "last_updated_time_local",
@@ -24,10 +30,12 @@ def split_column(quotes: DataFrame, column: str = "updated", parts=UPDATED_PARTS
     """Replace ``column`` by the fields of ``func(column)``, placed after the
     other columns. ``func`` is any ``Column -> struct Column`` (a native
     expression or a pandas UDF). Adds columns, never rows."""
-    parsed = func(F.col(column))
-    out = quotes.withColumn("_parsed", parsed)
-    fields = out.schema["_parsed"].dataType.fieldNames()
     cols = [c for c in quotes.columns if not (drop_source and c == column)]
+    if func is parse_updated:
+        names = dict(zip(("date", "time_24", "time_12", "zone"), parts))
+        return with_updated_fields(quotes, column, names).select(*cols, *parts)
+    out = quotes.withColumn("_parsed", func(F.col(column)))
+    fields = out.schema["_parsed"].dataType.fieldNames()
     return out.select(*cols, *[F.col("_parsed")[f].alias(p) for f, p in zip(fields, parts)])
 
 
@@ -119,9 +127,8 @@ def month_tokens(quotes: DataFrame) -> DataFrame:
 def parsed_updates(quotes: DataFrame) -> DataFrame:
     """Every line's update stamp split into date, 24-hour time, 12-hour time
     and zone."""
-    p = parse_updated(F.col("updated"))
-    return quotes.select("file_id", "line_no", "updated", p["date"].alias("date"),
-                         p["time_24"].alias("time_24"), p["time_12"].alias("time_12"), p["zone"].alias("zone"))
+    names = {"date": "date", "time_24": "time_24", "time_12": "time_12", "zone": "zone"}
+    return with_updated_fields(quotes.select("file_id", "line_no", "updated"), "updated", names)
 
 
 def prices(quotes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curveworks.functions.dates import contract_month_rank, parse_updated
+from curveworks.functions.dates import contract_month_rank, with_updated_fields
 from curveworks.functions.prices import to_price
 from curveworks.functions.text import snake_name
 from curveworks.operators.quotes import first_by_instrument
@@ -51,15 +51,11 @@ def shape_curves(quotes: DataFrame, key: str = "file_id", spec: CurveSpec = DEFA
     which makes it unusable; such snapshots are dropped unless
     ``keep_rejected``) and every column of :func:`curve_headers`.
     """
-    upd = parse_updated(F.col("updated"))
-    staged = quotes.select(
-        key, "metric_id", "month",
-        to_price(F.col("prior_settle")).alias("_price"),
-        "collected_date",
-        upd["date"].alias("updated_date"),
-        upd["time_12"].alias("updated_time"),
-        upd["zone"].alias("updated_time_zone"),
-    )
+    parsed = with_updated_fields(quotes.select(key, "metric_id", "month", "prior_settle", "updated", "collected_date"),
+                                 "updated", {"date": "updated_date", "time_12": "updated_time",
+                                             "zone": "updated_time_zone"})
+    staged = parsed.select(key, "metric_id", "month", to_price(F.col("prior_settle")).alias("_price"),
+                           "collected_date", "updated_date", "updated_time", "updated_time_zone")
     prices = [F.max(F.when(F.col("metric_id") == m, F.col("_price"))).alias(snake_name(h))
               for m, h in spec.price_headers().items()]
     meta = [first_by_instrument(F.col(c)).alias(c)

@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curveworks.functions.dates import standardize_date
+from curveworks.functions.dates import with_standardized_date
 from curveworks.functions.text import (
     MISSING_TOKENS,
     blank_to_null,
+    csv_raw_fields,
+    csv_unquote,
     normalize_name,
     split_csv_line,
     strip_cr,
@@ -139,6 +141,26 @@ def _field(header_norm: Column, cells: Column, name: str) -> Column:
     return F.when(idx > 0, F.get(cells, (idx - 1).cast("int")))
 
 
+def _file_fields(files: DataFrame, fields, header_lines: int) -> DataFrame:
+    """Every data line of the files holding all of ``fields`` (normalized
+    header names), with those fields' cells. The header is parsed and each
+    field's position found once per file, and files lacking a field are
+    dropped, before any line is exploded."""
+    lines = F.split(F.col("content"), "\n", -1)
+    norm = normalized_header(split_csv_line(strip_cr(F.get(lines, 0))))
+    idx = [f"_i_{c}" for c in fields]
+    per_file = files.select(
+        "file_id", *[F.array_position(norm, F.lit(c)).cast("int").alias(i) for c, i in zip(fields, idx)],
+        lines.alias("_lines"),
+    ).where(F.least(*[F.col(i) for i in idx]) > 0 if len(idx) > 1 else F.col(idx[0]) > 0)
+    exploded = per_file.select("file_id", *idx, F.posexplode("_lines").alias("_pos", "_line")).where(
+        (F.col("_pos") >= header_lines) & (strip_cr(F.col("_line")) != ""))
+    parsed = exploded.select("file_id", (F.col("_pos") + 1).cast("int").alias("line_no"), *idx,
+                             csv_raw_fields(strip_cr(F.col("_line"))).alias("_cells"))
+    return parsed.select("file_id", "line_no",
+                         *[csv_unquote(F.get(F.col("_cells"), F.col(i) - 1)).alias(c) for c, i in zip(fields, idx)])
+
+
 def clean_quotes(files: DataFrame, header_lines: int = 2, tokens=MISSING_TOKENS,
                  keep_raw_date: bool = False) -> DataFrame:
     """The five quote fields of every data line, found by header name.
@@ -146,41 +168,20 @@ def clean_quotes(files: DataFrame, header_lines: int = 2, tokens=MISSING_TOKENS,
     A file lacking any quote field gives no rows. Empty cells and the
     missing-value tokens are null; the collected date is standardized.
     Repeated lines stay repeated.
-
-    The header is parsed and each field's position found once per file,
-    and unusable files are dropped, before any line is exploded.
     """
-    lines = F.split(F.col("content"), "\n", -1)
-    norm = normalized_header(split_csv_line(strip_cr(F.get(lines, 0))))
-    per_file = files.select(
-        "file_id",
-        *[F.array_position(norm, F.lit(c)).cast("int").alias(f"_i_{c}") for c in QUOTE_FIELDS],
-        lines.alias("_lines"),
-    ).where(F.least(*[F.col(f"_i_{c}") for c in QUOTE_FIELDS]) > 0)
-    exploded = per_file.select(
-        "file_id", *[f"_i_{c}" for c in QUOTE_FIELDS], F.posexplode("_lines").alias("_pos", "_line")
-    ).where((F.col("_pos") >= header_lines) & (strip_cr(F.col("_line")) != ""))
-    cells = split_csv_line(strip_cr(F.col("_line")))
-    parsed = exploded.select(
-        "file_id", (F.col("_pos") + 1).cast("int").alias("line_no"),
-        *[f"_i_{c}" for c in QUOTE_FIELDS], cells.alias("_cells"),
-    )
-    cols = [blank_to_null(F.get(F.col("_cells"), F.col(f"_i_{c}") - 1), tokens).alias(c) for c in QUOTE_FIELDS]
-    out = parsed.select("file_id", "line_no", *cols)
+    cells = _file_fields(files, QUOTE_FIELDS, header_lines)
+    out = cells.select("file_id", "line_no", *[blank_to_null(F.col(c), tokens).alias(c) for c in QUOTE_FIELDS])
     if keep_raw_date:
         out = out.withColumn("collected_date_raw", F.col("collected_date"))
-    return out.withColumn("collected_date", standardize_date(F.col("collected_date")))
+    return with_standardized_date(out, "collected_date", "collected_date")
 
 
 def collected_dates(files: DataFrame, header_lines: int = 2) -> DataFrame:
     """Raw and standardized collected date of every line of files that have
     a collected-date column."""
-    scan = raw_snapshot_scan(files, header_lines)
-    norm = normalized_header(F.col("header"))
-    staged = scan.select("file_id", "line_no", "cells", norm.alias("_norm")).where(
-        F.array_contains(F.col("_norm"), "collected_date"))
-    raw = _field(F.col("_norm"), F.col("cells"), "collected_date")
-    return staged.select("file_id", "line_no", raw.alias("raw"), standardize_date(raw).alias("standardized"))
+    cells = _file_fields(files, ("collected_date",), header_lines)
+    return with_standardized_date(cells.select("file_id", "line_no", F.col("collected_date").alias("raw")),
+                                  "raw", "standardized")
 
 
 # Reference SQL (DuckDB) for the snapshot folder listing, over a view named
