@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curveworks.functions.text import title_words
+from curveworks.operators import changes
 from curveworks.operators import context as ctx
 from curveworks.operators import history as hist
 from curveworks.operators import quotes as qo
@@ -346,6 +347,12 @@ def combined_history(spark: SparkSession, root: str) -> DataFrame:
     return hist.combined_history(_scan(spark, root), _template(spark, root))
 
 
+def curve_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day settlement change per core instrument and contract month
+    along the combined history."""
+    return changes.curve_changes(combined_history(spark, root))
+
+
 def date_span(spark: SparkSession, root: str) -> DataFrame:
     """First and last collected date of the combined history."""
     return hist.date_span(combined_history(spark, root))

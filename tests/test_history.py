@@ -85,3 +85,30 @@ def test_column_widths(spark):
     got = {(r["sheet"], r["column_pos"]): r["width"] for r in profile.column_widths(data.unionByName(ctx)).collect()}
     assert got == {("Data_Vertical", 0): 16, ("Data_Vertical", 1): 6,
                    ("Context", 0): 7, ("Context", 1): 20}
+
+
+def test_curve_changes_against_brute_force(spark):
+    from curveworks.operators.changes import curve_changes
+
+    # Made-up history rows: (report_id, pos, collected_date, month_rank, wti, brent)
+    rows = [("a", 0, "2024-03-04", 202404, 80.0, 70.0), ("a", 1, "2024-03-04", 202405, 81.0, None),
+            ("b", 0, "2024-03-05", 202404, 80.5, 70.0), ("b", 1, "2024-03-05", 202405, None, 71.0),
+            ("c", 0, "2024-03-06", 202404, 79.0, 69.5), ("c", 1, "2024-03-06", None, 90.0, 90.0),
+            ("c", 2, "2024-03-06", 202405, 82.0, 71.5)]
+    cols = ["brent", "gasoline_rbob", "nyh_ulsd_heating_oil", "usgc_hsfo_bbl", "usgc_ulsd", "wti"]
+    data = [(r, p, d, m) + tuple({"wti": w, "brent": b}.get(c) for c in cols) for r, p, d, m, w, b in rows]
+    history = spark.createDataFrame(
+        data, "report_id string, pos int, collected_date string, month_rank int, "
+              + ", ".join(f"{c} double" for c in cols))
+    got = {(r["instrument"], r["report_id"], r["pos"]): (r["prev_price"], r["change"])
+           for r in curve_changes(history).collect()}
+    want = {}
+    for inst, idx in (("WTI", 4), ("Brent", 5)):
+        last = {}
+        for r in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
+            if r[idx] is None or r[3] is None:
+                continue
+            prev = last.get(r[3])
+            want[(inst, r[0], r[1])] = (prev, None if prev is None else r[idx] - prev)
+            last[r[3]] = r[idx]
+    assert got == want
