@@ -172,3 +172,87 @@ def overnight_captures(quotes: DataFrame) -> DataFrame:
                 F.size(F.collect_set("collected_date")).cast("int").alias("n_dates"),
                 F.min("collected_date").alias("first_date"), F.max("collected_date").alias("last_date"))
             .where(F.col("n_dates") >= 2))
+
+
+# ---- reference SQL (DuckDB) over the snapshot_files view, used to test the
+# operators above; each builds on the quote lines of clean_quotes.
+
+_SQL_MONTHS = " ".join(f"WHEN '{m}' THEN '{i:02d}'" for i, m in enumerate(
+    ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"), start=1))
+_SQL_CLOCK = "'(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])'"
+
+
+def _sql_month(token: str) -> str:
+    return f"(CASE {token} {_SQL_MONTHS} END)"
+
+
+def _sql_price(text: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({text}, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+            f"THEN TRY_CAST(trim({text}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END)")
+
+
+def _sql_rank(label: str) -> str:
+    parts = f"(CASE WHEN contains({label}, '-') THEN string_split({label}, '-') ELSE string_split({label}, ' ') END)"
+    yf = f"regexp_full_match({parts}[1], '[0-9]+')"
+    year = f"right(CASE WHEN {yf} THEN {parts}[1] ELSE {parts}[2] END, 2)"
+    mon = f"(CASE WHEN {yf} THEN {parts}[2] ELSE {parts}[1] END)"
+    title = f"upper(left({mon}, 1)) || lower(substr({mon}, 2))"
+    return f"(CASE WHEN len({parts}) = 2 THEN TRY_CAST('20' || {year} || {_sql_month(title)} AS INTEGER) END)"
+
+
+def _over_quotes(body: str) -> str:
+    from curveworks.sources.snapshots import CLEAN_QUOTES_SQL
+    return f"WITH q AS ({CLEAN_QUOTES_SQL}) {body}"
+
+
+PRICES_SQL = _over_quotes(f"SELECT file_id, line_no, prior_settle, {_sql_price('prior_settle')} AS price FROM q")
+
+PARSED_UPDATES_SQL = _over_quotes(f"""
+, t AS (SELECT file_id, line_no, updated, string_split(updated, ' ') AS tok FROM q),
+p AS (SELECT *, len(tok) >= 3 AND regexp_full_match(tok[1], {_SQL_CLOCK}) AS ok,
+             TRY_CAST(split_part(tok[1], ':', 1) AS INTEGER) AS hh,
+             TRY_CAST(split_part(tok[1], ':', 2) AS INTEGER) AS mi FROM t)
+SELECT file_id, line_no, updated,
+  CASE WHEN updated IS NULL THEN NULL WHEN ok
+       THEN tok[-1] || '-' || coalesce({_sql_month('tok[-2]')}, 'None') || '-' || tok[-3] ELSE '_' END AS date,
+  CASE WHEN updated IS NULL THEN NULL WHEN ok THEN tok[1] ELSE '-' END AS time_24,
+  CASE WHEN updated IS NULL THEN NULL WHEN ok
+       THEN lpad(CAST(CASE WHEN hh % 12 = 0 THEN 12 ELSE hh % 12 END AS VARCHAR), 2, '0') || ':'
+            || lpad(CAST(mi AS VARCHAR), 2, '0') || ' ' || CASE WHEN hh < 12 THEN 'AM' ELSE 'PM' END
+       ELSE '-' END AS time_12,
+  CASE WHEN updated IS NULL THEN NULL WHEN ok THEN tok[2] ELSE '-' END AS zone
+FROM p
+""")
+
+MONTH_RANKS_SQL = _over_quotes(
+    f"SELECT month, {_sql_rank('month')} AS month_rank FROM (SELECT DISTINCT month FROM q WHERE month IS NOT NULL)")
+
+MONTH_TOKENS_SQL = _over_quotes(f"""
+SELECT token, {_sql_month('token')} AS number FROM (
+  SELECT DISTINCT string_split(updated, ' ')[-2] AS token FROM q WHERE len(string_split(updated, ' ')) >= 2)
+""")
+
+DUPLICATE_QUOTES_SQL = _over_quotes("""
+SELECT file_id, metric_id, month, count(*) AS n FROM q GROUP BY file_id, metric_id, month HAVING count(*) > 1
+""")
+
+COALESCE_COLUMNS_SQL = _over_quotes("""
+SELECT file_id, month,
+       arg_min(collected_date, (metric_id IS NULL, coalesce(metric_id, ''), line_no))
+         FILTER (WHERE collected_date IS NOT NULL) AS collected_date
+FROM q GROUP BY file_id, month
+""")
+
+OVERNIGHT_CAPTURES_SQL = _over_quotes("""
+SELECT file_id, CAST(count(DISTINCT collected_date) AS INTEGER) AS n_dates,
+       min(collected_date) AS first_date, max(collected_date) AS last_date
+FROM q WHERE collected_date IS NOT NULL GROUP BY file_id HAVING count(DISTINCT collected_date) >= 2
+""")
+
+SORT_BY_CONTRACT_SQL = _over_quotes(f"""
+, r AS (SELECT file_id, line_no, metric_id, month, {_sql_rank('month')} AS month_rank FROM q)
+SELECT *, CAST(row_number() OVER (PARTITION BY file_id, metric_id
+                                  ORDER BY month_rank NULLS LAST, month NULLS LAST, line_no) - 1 AS INTEGER)
+          AS contract_pos
+FROM r
+""")

@@ -169,3 +169,12 @@ FROM curve c JOIN win w ON c.file_id = w.file_id
 # Reference SQL (DuckDB) for backfill with the default template, over the
 # snapshot_files view.
 BACKFILL_SQL = _backfill_sql()
+
+
+def _report_date_sql() -> str:
+    from curveworks.plans.curves import DAILY_CURVE_SQL
+    return f"SELECT file_id, collected_date AS report_date FROM ({DAILY_CURVE_SQL}) WHERE pos = 0"
+
+
+# Reference SQL (DuckDB) for report_date over the snapshot_files view.
+REPORT_DATE_SQL = _report_date_sql()
