@@ -156,3 +156,64 @@ SELECT report_id, CAST(pos AS INTEGER) AS pos, {", ".join(cols)} FROM kept
 # Reference SQL (DuckDB) for combined_history with the default template,
 # over the report_rows and report_templates views.
 COMBINED_HISTORY_SQL = _combined_history_sql()
+
+
+_SQL_FP = "md5(array_to_string(list_transform({x}, lambda n: coalesce(n, '')), '~'))"
+_SQL_NUMBER = r"'\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
+
+
+def _report_sql(body: str) -> str:
+    """``body`` over CTEs of the stored reports: ``scan`` (data rows with
+    header), ``hdr`` (each report's header) and ``tpl`` (the default
+    template's fingerprint)."""
+    from curveworks.sources.reports import DAILY_REPORT_SCAN_SQL
+
+    return f"""
+WITH scan AS ({DAILY_REPORT_SCAN_SQL}),
+r AS (SELECT DISTINCT report_file, sheet, row_pos, cells FROM report_rows),
+hdr AS (SELECT split_part(report_file, '.', 1) AS report_id, cells AS header FROM r
+        WHERE sheet = 'Data_Vertical' AND row_pos = 0 AND ends_with(report_file, '.xlsx')
+          AND NOT contains(lower(report_file), 'combined')),
+tpl AS (SELECT {_SQL_FP.format(x='columns')} AS fp FROM report_templates WHERE name = 'default')
+{body}"""
+
+
+def _flags_body(gated: bool) -> str:
+    bad = " OR ".join(f"NOT coalesce(regexp_full_match(cells[list_position(header, '{c}')], {_SQL_NUMBER}), false)"
+                      for c in DEFAULT_SPEC.checked_prices)
+    where = " AND ".join(f"list_contains(header, '{c}')" for c in DEFAULT_SPEC.checked_prices)
+    if gated:
+        where += f" AND {_SQL_FP.format(x='header')} = (SELECT fp FROM tpl)"
+    return f"SELECT report_id, pos, CASE WHEN {bad} THEN 1 ELSE 0 END AS incomplete FROM scan WHERE {where}"
+
+
+def _trim_sql(exact: bool) -> str:
+    keep = ("l IS NOT NULL AND pos <= l" if exact
+            else "CASE WHEN l = last THEN true WHEN l IS NOT NULL THEN pos < l ELSE pos < last END")
+    return _report_sql(f""", f AS ({_flags_body(True)}),
+w AS (SELECT *, max(pos) FILTER (WHERE incomplete = 0) OVER (PARTITION BY report_id) AS l,
+             max(pos) OVER (PARTITION BY report_id) AS last FROM f)
+SELECT report_id, pos, incomplete FROM w WHERE {keep}""")
+
+
+# Reference SQL (DuckDB) for the report-side jobs, over the report_rows and
+# report_templates views; used to test the functions above.
+SCHEMA_FINGERPRINT_SQL = _report_sql(
+    f"SELECT 'report' AS kind, report_id AS id, {_SQL_FP.format(x='header')} AS fingerprint FROM hdr "
+    f"UNION ALL SELECT 'template' AS kind, name AS id, {_SQL_FP.format(x='columns')} AS fingerprint "
+    f"FROM report_templates")
+
+SCHEMA_GATE_SQL = _report_sql(
+    f"SELECT report_id, pos, header, cells FROM scan WHERE {_SQL_FP.format(x='header')} = (SELECT fp FROM tpl)")
+
+SCHEMA_REJECTS_SQL = _report_sql(
+    f"SELECT report_id, header, {_SQL_FP.format(x='header')} AS fingerprint FROM hdr "
+    f"WHERE {_SQL_FP.format(x='header')} <> (SELECT fp FROM tpl)")
+
+FLAG_INCOMPLETE_SQL = _report_sql(_flags_body(gated=False))
+
+TRIM_INCOMPLETE_TAIL_SQL = _trim_sql(exact=False)
+
+TRIM_INCOMPLETE_TAIL_EXACT_SQL = _trim_sql(exact=True)
+
+DATE_SPAN_SQL = f"SELECT min(collected_date) AS first_date, max(collected_date) AS last_date FROM ({COMBINED_HISTORY_SQL})"

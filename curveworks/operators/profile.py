@@ -44,3 +44,18 @@ def column_widths(rows: DataFrame) -> DataFrame:
     head = F.when(F.col("sheet") == CONTEXT_SHEET, ctx_header).otherwise(F.coalesce("_head", F.lit(NULL_WIDTH)))
     return agg.select("report_file", "sheet", F.col("column_pos").cast("int"),
                       (F.greatest(head, F.coalesce("_cell", head)) + 1).cast("int").alias("width"))
+
+
+# Reference SQL (DuckDB) for column_widths over the report_rows view.
+COLUMN_WIDTHS_SQL = """
+WITH r AS (SELECT DISTINCT report_file, sheet, row_pos, cells FROM report_rows),
+w AS (SELECT report_file, sheet, max(len(cells)) AS width FROM r GROUP BY report_file, sheet),
+x AS (SELECT report_file, sheet, row_pos, i, coalesce(length(cells[i + 1]), 3) AS l
+      FROM (SELECT r.*, unnest(range(w.width)) AS i FROM r JOIN w USING (report_file, sheet)))
+SELECT report_file, sheet, CAST(i AS INTEGER) AS column_pos,
+       CAST(1 + greatest(
+         CASE WHEN sheet = 'Context' THEN (CASE i WHEN 0 THEN 4 WHEN 1 THEN 4 ELSE 3 END)
+              ELSE coalesce(max(l) FILTER (WHERE row_pos = 0), 3) END,
+         coalesce(max(l) FILTER (WHERE sheet = 'Context' OR row_pos <> 0), 0)) AS INTEGER) AS width
+FROM x GROUP BY report_file, sheet, i
+"""

@@ -83,3 +83,14 @@ SELECT report_file, reason FROM (
   FROM report_rows GROUP BY report_file)
 WHERE reason IS NOT NULL
 """
+
+
+# Reference SQL (DuckDB) for daily_report_scan over the report_rows view.
+DAILY_REPORT_SCAN_SQL = """
+WITH r AS (SELECT DISTINCT report_file, sheet, row_pos, cells FROM report_rows),
+dv AS (SELECT * FROM r WHERE sheet = 'Data_Vertical' AND ends_with(report_file, '.xlsx')
+                        AND NOT contains(lower(report_file), 'combined')),
+hdr AS (SELECT report_file, cells AS header FROM dv WHERE row_pos = 0)
+SELECT split_part(d.report_file, '.', 1) AS report_id, CAST(d.row_pos - 1 AS INTEGER) AS pos, h.header, d.cells
+FROM dv d JOIN hdr h ON d.report_file = h.report_file WHERE d.row_pos >= 1
+"""
