@@ -72,15 +72,6 @@ def coalesce_by_pattern(split_quotes: DataFrame, fields=COALESCED_FIELDS) -> Dat
         *[first_by_instrument(F.col(src), tie=F.col("line_no")).alias(out) for out, src in fields])
 
 
-def duplicate_flags(quotes: DataFrame) -> DataFrame:
-    """Per (file, month label): how many lines and how many distinct
-    instruments it has; more lines than instruments means a repeated key."""
-    return quotes.groupBy("file_id", "month").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.size(F.array_distinct(F.collect_list(F.struct("metric_id")))).alias("n_keys"),
-    )
-
-
 def duplicate_quotes(quotes: DataFrame) -> DataFrame:
     """Every (file, instrument, month label) key found on two or more lines;
     a null is a value like any other."""

@@ -28,18 +28,6 @@ from curveworks.sources.snapshots import clean_quotes, prune_columns, raw_snapsh
 from curveworks.spec import CORE_INSTRUMENTS, DEFAULT_SPEC, CurveSpec
 
 
-def report_heads(curves: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per shaped snapshot: its identity and report date."""
-    heads = curves.where(F.col("pos") == 0).select("file_id", "report_date")
-    return heads.join(manifest.select("file_id", "snapshot_date", "name", "version"), "file_id")
-
-
-def report_candidates(curves: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Latest-version snapshots that shape into a curve, with report date."""
-    latest = latest_version_per_date(manifest).select("file_id")
-    return report_heads(curves, manifest).join(latest, "file_id", "left_semi")
-
-
 def latest_files(files: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The latest version of every (date, name), as identity rows, and the
     snapshot files narrowed to them when the list is small enough to

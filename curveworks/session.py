@@ -70,11 +70,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/curveworks/{purpose}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for local file checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the cluster's file system."""
     jvm = spark.sparkContext._jvm
@@ -83,8 +78,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-__all__ = ["SESSION_SETTINGS", "build_session", "apply_settings", "checkpoint_root", "scratch_path",
-           "local_path", "path_exists", "os"]
 
 
 _SHIPPED: set[str] = set()
