@@ -353,6 +353,16 @@ def curve_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.curve_changes(combined_history(spark, root))
 
 
+def union_history(spark: SparkSession, root: str) -> DataFrame:
+    """Gated, trimmed stored reports stacked with their raw cells."""
+    return hist.union_history(_scan(spark, root), _template(spark, root))
+
+
+def barrel_to_gallon(spark: SparkSession, root: str) -> DataFrame:
+    """Per-barrel settlements of per-gallon instruments converted to gallons."""
+    return qo.per_gallon_prices(_quotes(spark, root))
+
+
 def date_span(spark: SparkSession, root: str) -> DataFrame:
     """First and last collected date of the combined history."""
     return hist.date_span(combined_history(spark, root))

@@ -107,6 +107,13 @@ def combined_history(scan: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC,
     return kept.select("report_id", "pos", *history_columns(template, spec))
 
 
+def union_history(scan: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC, exact: bool = False) -> DataFrame:
+    """The gated, trimmed reports stacked as stored: ``report_id``, ``pos``,
+    ``header`` and the raw ``cells`` (the history before typing)."""
+    flagged = with_incomplete(schema_gate(scan, template), spec.checked_prices)
+    return trim_incomplete_tail(flagged, exact=exact).select("report_id", "pos", "header", "cells")
+
+
 def trimmed_flags(scan: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC, exact: bool = False) -> DataFrame:
     """Kept (report, position) pairs of gated reports, with their flag."""
     return trim_incomplete_tail(flag_incomplete(schema_gate(scan, template), spec.checked_prices), exact=exact)

@@ -127,6 +127,20 @@ def prices(quotes: DataFrame) -> DataFrame:
     return quotes.select("file_id", "line_no", "prior_settle", to_price(F.col("prior_settle")).alias("price"))
 
 
+def per_gallon_prices(quotes: DataFrame, per_gallon=None) -> DataFrame:
+    """Per-barrel settlements converted to per-gallon prices, unrounded, for
+    the instruments a spec quotes per gallon (USGC-HSFO by default)."""
+    from curveworks.spec import DEFAULT_SPEC
+
+    per_gallon = DEFAULT_SPEC.per_gallon if per_gallon is None else per_gallon
+    divisors = {name: divisor for name, (_, divisor) in per_gallon.items()}
+    divisor = F.coalesce(*[F.when(F.col("metric_id") == m, F.lit(float(d))) for m, d in divisors.items()])
+    price = to_price(F.col("prior_settle"))
+    return (quotes.where(F.col("metric_id").isin(*divisors))
+            .select("file_id", "line_no", "metric_id", "month", price.alias("price_per_barrel"),
+                    (price / divisor).alias("price_per_gallon")))
+
+
 def sort_by_contract(quotes: DataFrame) -> DataFrame:
     """Each instrument's lines of a file in calendar order of contract month
     (unknown months last, then label, then line)."""

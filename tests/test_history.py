@@ -112,3 +112,26 @@ def test_curve_changes_against_brute_force(spark):
             want[(inst, r[0], r[1])] = (prev, None if prev is None else r[idx] - prev)
             last[r[3]] = r[idx]
     assert got == want
+
+
+def test_union_history_matches_typed_history(spark, sf001):
+    from curveworks import jobs
+
+    stacked = jobs.union_history(spark, sf001)
+    typed = jobs.combined_history(spark, sf001)
+    assert sorted((r["report_id"], r["pos"]) for r in stacked.collect()) == \
+        sorted((r["report_id"], r["pos"]) for r in typed.collect())
+    first = stacked.orderBy("report_id", "pos").first()
+    assert first["header"] == TEMPLATE
+
+
+def test_barrel_to_gallon(spark, sf001):
+    from curveworks import jobs
+
+    rows = jobs.barrel_to_gallon(spark, sf001).collect()
+    assert rows and {r["metric_id"] for r in rows} == {"USGC-HSFO"}
+    for r in rows:
+        if r["price_per_barrel"] is None:
+            assert r["price_per_gallon"] is None
+        else:
+            assert r["price_per_gallon"] == r["price_per_barrel"] / 42.0
