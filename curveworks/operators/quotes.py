@@ -261,3 +261,60 @@ SELECT *, CAST(row_number() OVER (PARTITION BY file_id, metric_id
           AS contract_pos
 FROM r
 """)
+
+_SQL_PARSED = f"""
+, t AS (SELECT *, string_split(updated, ' ') AS tok FROM q),
+p AS (SELECT *, len(tok) >= 3 AND regexp_full_match(tok[1], {_SQL_CLOCK}) AS ok,
+             TRY_CAST(split_part(tok[1], ':', 1) AS INTEGER) AS hh,
+             TRY_CAST(split_part(tok[1], ':', 2) AS INTEGER) AS mi FROM t),
+s AS (SELECT file_id, line_no, metric_id, month, prior_settle, collected_date,
+  CASE WHEN updated IS NULL THEN NULL WHEN ok
+       THEN tok[-1] || '-' || coalesce({_sql_month('tok[-2]')}, 'None') || '-' || tok[-3] ELSE '_' END
+       AS last_updated_date,
+  CASE WHEN updated IS NULL THEN NULL WHEN ok THEN tok[1] ELSE '-' END AS last_updated_time_military,
+  CASE WHEN updated IS NULL THEN NULL WHEN ok
+       THEN lpad(CAST(CASE WHEN hh % 12 = 0 THEN 12 ELSE hh % 12 END AS VARCHAR), 2, '0') || ':'
+            || lpad(CAST(mi AS VARCHAR), 2, '0') || ' ' || CASE WHEN hh < 12 THEN 'AM' ELSE 'PM' END
+       ELSE '-' END AS last_updated_time_local,
+  CASE WHEN updated IS NULL THEN NULL WHEN ok THEN tok[2] ELSE '-' END AS last_updated_time_zone
+FROM p)
+"""
+
+
+def _sql_first(col: str) -> str:
+    return f"arg_min({col}, (metric_id IS NULL, coalesce(metric_id, ''), line_no)) FILTER (WHERE {col} IS NOT NULL)"
+
+
+SPLIT_COLUMN_SQL = _over_quotes(_SQL_PARSED + " SELECT * FROM s")
+
+COALESCE_BY_PATTERN_SQL = _over_quotes(_SQL_PARSED + f"""
+SELECT file_id, month, {_sql_first('last_updated_time_zone')} AS updated_time_zone,
+       {_sql_first('collected_date')} AS collected_date, {_sql_first('last_updated_date')} AS updated_date,
+       {_sql_first('last_updated_time_local')} AS updated_time
+FROM s GROUP BY file_id, month
+""")
+
+LOOKUP_KEY_SQL = _over_quotes(f"""
+, bad AS (SELECT DISTINCT file_id FROM q GROUP BY file_id, metric_id, month HAVING count(*) > 1),
+g AS (SELECT file_id, month, {_sql_first('collected_date')} AS collected_date, {_sql_rank('month')} AS month_rank
+      FROM q WHERE file_id NOT IN (SELECT file_id FROM bad) GROUP BY file_id, month),
+o AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_id ORDER BY month_rank NULLS LAST, month NULLS LAST) - 1
+                     AS INTEGER) AS ordinal FROM g)
+SELECT file_id, month, month_rank, ordinal, collected_date || ' - ' || CAST(ordinal AS VARCHAR) AS lookup_key FROM o
+""")
+
+
+def _quote_rejects_sql() -> str:
+    from curveworks.sources.snapshots import _sql_standardized, clean_quotes_sql
+
+    return f"""
+WITH q AS ({clean_quotes_sql(with_raw_date=True)})
+SELECT file_id, line_no, 'prior_settle' AS field, prior_settle AS value FROM q
+  WHERE prior_settle IS NOT NULL AND prior_settle <> '-' AND {_sql_price('prior_settle')} IS NULL
+UNION ALL SELECT file_id, line_no, 'month', month FROM q WHERE {_sql_rank('month')} IS NULL
+UNION ALL SELECT file_id, line_no, 'collected_date', raw_date FROM q WHERE {_sql_standardized('raw_date')} IS NULL
+UNION ALL SELECT file_id, line_no, 'updated', updated FROM q WHERE updated IS NULL
+"""
+
+
+QUOTE_REJECTS_SQL = _quote_rejects_sql()

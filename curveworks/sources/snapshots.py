@@ -208,7 +208,7 @@ WHERE len(parts) = 3 AND regexp_matches(parts[1], '^\d{4}-\d{2}-\d{2}$') AND reg
 # Reference SQL (DuckDB) for clean_quotes over the snapshot_files view:
 # lines split at LF with a trailing CR removed, fields split with
 # double-quote quoting, columns found by normalized header name.
-CLEAN_QUOTES_SQL = r"""
+_CLEAN_QUOTES_TEMPLATE = r"""
 WITH f AS (
   SELECT file_id, string_split(content, chr(10)) AS lines FROM snapshot_files
 ), h AS (
@@ -254,10 +254,71 @@ WITH f AS (
          CASE WHEN contains(raw_date, '/') THEN dp[2] ELSE dp[3] END AS dd
   FROM d
 )
-SELECT file_id, line_no, metric_id, month, prior_settle, updated,
+SELECT file_id, line_no, metric_id, month, prior_settle, updated,/*EXTRA*/
        CASE WHEN raw_date IS NULL OR raw_date = '' OR len(dp) <> 3 THEN NULL
             ELSE (CASE WHEN length(y) >= 4 THEN y ELSE lpad(y, 4, '0') END) || '-'
                  || (CASE WHEN length(m) >= 2 THEN m ELSE lpad(m, 2, '0') END) || '-'
                  || (CASE WHEN length(dd) >= 2 THEN dd ELSE lpad(dd, 2, '0') END) END AS collected_date
 FROM s
 """
+
+
+def clean_quotes_sql(with_raw_date: bool = False) -> str:
+    """Reference SQL of clean_quotes, optionally with the date as read
+    (``raw_date``) before the collected date."""
+    return _CLEAN_QUOTES_TEMPLATE.replace("/*EXTRA*/", " raw_date," if with_raw_date else "")
+
+
+CLEAN_QUOTES_SQL = clean_quotes_sql()
+
+_SQL_FIELDS = r"""list_transform(regexp_extract_all({x}, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+  lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END)"""
+_SQL_NORM_ONE = "replace(replace(lower({x}), ' ', '_'), '_/_', '_')"
+_SQL_NORM = "list_transform({x}, lambda n: " + _SQL_NORM_ONE.replace("{x}", "n") + ")"
+_SQL_HEADERS = r"""
+WITH f AS (SELECT file_id, string_split(content, chr(10)) AS lines FROM snapshot_files),
+h AS (SELECT file_id, lines, """ + _SQL_FIELDS.replace("{x}", r"regexp_replace(lines[1], '\r$', '')") + r""" AS header
+      FROM f),
+l AS (SELECT file_id, header, n, regexp_replace(lines[n], '\r$', '') AS line
+      FROM (SELECT *, generate_subscripts(lines, 1) AS n FROM h))
+"""
+
+
+def _sql_standardized(raw: str) -> str:
+    parts = f"(CASE WHEN contains({raw}, '/') THEN string_split({raw}, '/') ELSE string_split({raw}, '-') END)"
+
+    def pad(expr, n):
+        return f"(CASE WHEN length({expr}) >= {n} THEN {expr} ELSE lpad({expr}, {n}, '0') END)"
+
+    slash = f"contains({raw}, '/')"
+    y = f"(CASE WHEN {slash} THEN {parts}[3] ELSE {parts}[1] END)"
+    m = f"(CASE WHEN {slash} THEN {parts}[1] ELSE {parts}[2] END)"
+    d = f"(CASE WHEN {slash} THEN {parts}[2] ELSE {parts}[3] END)"
+    return (f"(CASE WHEN {raw} IS NULL OR {raw} = '' OR len({parts}) <> 3 THEN NULL "
+            f"ELSE {pad(y, 4)} || '-' || {pad(m, 2)} || '-' || {pad(d, 2)} END)")
+
+
+# Reference SQL (DuckDB) for the other snapshot readers, over the
+# snapshot_files view.
+RAW_SNAPSHOT_SCAN_SQL = _SQL_HEADERS + (
+    "SELECT file_id, CAST(n AS INTEGER) AS line_no, header, " + _SQL_FIELDS.replace("{x}", "line")
+    + " AS cells FROM l WHERE n >= 3 AND line <> ''")
+
+NORMALIZE_COLUMNS_SQL = _SQL_HEADERS + (
+    "SELECT file_id, CAST(i - 1 AS INTEGER) AS column_pos, header[i] AS raw_name, "
+    + _SQL_NORM_ONE.replace("{x}", "header[i]") + " AS name "
+    "FROM (SELECT file_id, header, generate_subscripts(header, 1) AS i FROM h)")
+
+PRUNE_COLUMNS_SQL = _SQL_HEADERS + (
+    ", k AS (SELECT file_id, list_filter(" + _SQL_NORM.replace("{x}", "header")
+    + ", lambda n: NOT list_contains(" + str(list(UNUSED_COLUMNS)) + ", n) AND NOT contains(lower(n), 'unnamed'))"
+    " AS kept FROM h) "
+    "SELECT file_id, kept, list_filter(" + str(list(QUOTE_FIELDS)) + ", lambda r: NOT list_contains(kept, r)) AS missing, "
+    "len(list_filter(" + str(list(QUOTE_FIELDS)) + ", lambda r: NOT list_contains(kept, r))) = 0 AS valid FROM k")
+
+COLLECTED_DATES_SQL = _SQL_HEADERS + (
+    ", i AS (SELECT file_id, n, line, coalesce(list_position(" + _SQL_NORM.replace("{x}", "header")
+    + ", 'collected_date'), 0) AS ic FROM l WHERE n >= 3 AND line <> ''), "
+    "r AS (SELECT file_id, CAST(n AS INTEGER) AS line_no, (" + _SQL_FIELDS.replace("{x}", "line")
+    + ")[ic] AS raw FROM i WHERE ic > 0) "
+    "SELECT file_id, line_no, raw, " + _sql_standardized("raw") + " AS standardized FROM r")
