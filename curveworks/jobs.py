@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveworks.functions.text import title_words
 from curveworks.operators import changes
 from curveworks.operators import context as ctx
 from curveworks.operators import history as hist
@@ -232,16 +231,7 @@ def overnight_captures(spark: SparkSession, root: str) -> DataFrame:
 
 def display_columns(spark: SparkSession, root: str) -> DataFrame:
     """Internal curve column names and their published display names."""
-    overrides = F.create_map(*[x for k, v in DEFAULT_SPEC.overrides.items() for x in (F.lit(k), F.lit(v))])
-    metrics = _quotes(spark, root).select("metric_id").where(F.col("metric_id").isNotNull()).distinct()
-    up = F.upper("metric_id")
-    prices = metrics.select(F.concat(F.lit("prior_settle: "), F.col("metric_id")).alias("internal_name"),
-                            F.coalesce(F.try_element_at(overrides, up), up).alias("display_name"))
-    plain = ["Lookup-Key", "month", "month_rank", "updated_time_zone", "collected_date", "updated_date",
-             "updated_time"]
-    fixed = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("internal_name"), F.lit(title_words(n)).alias("display_name")) for n in plain])))
-    return prices.unionByName(fixed)
+    return qo.display_names(_quotes(spark, root))
 
 
 def snapshot_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -141,6 +141,32 @@ def per_gallon_prices(quotes: DataFrame, per_gallon=None) -> DataFrame:
                     (price / divisor).alias("price_per_gallon")))
 
 
+# Internal names of the curve's non-price columns, as the shaping step
+# names them before display.
+PLAIN_CURVE_NAMES = ("Lookup-Key", "month", "month_rank", "updated_time_zone", "collected_date", "updated_date",
+                     "updated_time")
+
+
+def display_names(quotes: DataFrame, overrides=None) -> DataFrame:
+    """Each internal curve column name and its published display name:
+    ``prior_settle: {instrument}`` for every instrument quoted (upper-cased,
+    then the fixed overrides) and the plain column names (title-cased with
+    '_' as space)."""
+    from curveworks.functions.text import title_words
+    from curveworks.spec import DISPLAY_OVERRIDES
+
+    overrides = DISPLAY_OVERRIDES if overrides is None else overrides
+    mapping = F.create_map(*[x for k, v in overrides.items() for x in (F.lit(k), F.lit(v))])
+    metrics = quotes.select("metric_id").where(F.col("metric_id").isNotNull()).distinct()
+    up = F.upper("metric_id")
+    prices = metrics.select(F.concat(F.lit("prior_settle: "), F.col("metric_id")).alias("internal_name"),
+                            F.coalesce(F.try_element_at(mapping, up), up).alias("display_name"))
+    plain = metrics.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("internal_name"), F.lit(title_words(n)).alias("display_name"))
+        for n in PLAIN_CURVE_NAMES])))
+    return prices.unionByName(plain)
+
+
 def sort_by_contract(quotes: DataFrame) -> DataFrame:
     """Each instrument's lines of a file in calendar order of contract month
     (unknown months last, then label, then line)."""
@@ -318,3 +344,20 @@ UNION ALL SELECT file_id, line_no, 'updated', updated FROM q WHERE updated IS NU
 
 
 QUOTE_REJECTS_SQL = _quote_rejects_sql()
+
+
+def _display_names_sql() -> str:
+    from curveworks.functions.text import title_words
+    from curveworks.spec import DISPLAY_OVERRIDES
+
+    arms = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in DISPLAY_OVERRIDES.items())
+    plain = " UNION ALL ".join(f"SELECT '{n}', '{title_words(n)}'" for n in PLAIN_CURVE_NAMES)
+    return _over_quotes(f"""
+SELECT 'prior_settle: ' || metric_id AS internal_name, CASE upper(metric_id) {arms} ELSE upper(metric_id) END
+       AS display_name
+FROM (SELECT DISTINCT metric_id FROM q WHERE metric_id IS NOT NULL)
+UNION ALL {plain}
+""")
+
+
+DISPLAY_COLUMNS_SQL = _display_names_sql()

@@ -166,3 +166,67 @@ def _report_date_sql() -> str:
 
 # Reference SQL (DuckDB) for report_date over the snapshot_files view.
 REPORT_DATE_SQL = _report_date_sql()
+
+
+def _snapshot_sql(body: str) -> str:
+    from curveworks.plans.curves import DAILY_CURVE_SQL
+    from curveworks.sources.snapshots import CLEAN_QUOTES_SQL, SNAPSHOT_MANIFEST_SQL
+
+    return f"""
+WITH manifest AS ({SNAPSHOT_MANIFEST_SQL}),
+q AS ({CLEAN_QUOTES_SQL}),
+curve AS ({DAILY_CURVE_SQL}),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, name
+                                              ORDER BY version DESC, modified_at DESC, path DESC) AS rn
+                 FROM manifest) WHERE rn = 1)
+{body}"""
+
+
+# Reference SQL (DuckDB) for the snapshot quality and pick jobs, over the
+# snapshot_files view.
+MISSING_INSTRUMENTS_SQL = _snapshot_sql(f"""
+SELECT u.file_id, c.metric_id
+FROM (SELECT DISTINCT file_id FROM curve) u,
+     (SELECT unnest({list(CORE_INSTRUMENTS)}) AS metric_id) c
+WHERE NOT EXISTS (SELECT 1 FROM q WHERE q.file_id = u.file_id AND q.metric_id = c.metric_id)
+""")
+
+REPORT_DATE_CONFLICTS_SQL = _snapshot_sql("""
+, cand AS (SELECT l.file_id, l.name, l.snapshot_date, l.version, c.collected_date AS report_date
+           FROM latest l JOIN curve c ON c.file_id = l.file_id AND c.pos = 0),
+g AS (SELECT name, report_date, count(*) AS n_snapshots,
+             arg_max(file_id, (snapshot_date, version)) AS kept_file_id, list(file_id) AS all_ids
+      FROM cand GROUP BY name, report_date HAVING count(*) >= 2)
+SELECT name, report_date, n_snapshots, kept_file_id,
+       list_sort(list_filter(all_ids, lambda f: f <> kept_file_id)) AS dropped_file_ids
+FROM g
+""")
+
+LATEST_SNAPSHOT_FOR_DATE_SQL = _snapshot_sql("""
+, pick AS (SELECT file_id FROM manifest WHERE snapshot_date = (SELECT max(snapshot_date) FROM manifest)
+           ORDER BY version DESC, modified_at DESC, path DESC LIMIT 1)
+SELECT * FROM q WHERE file_id IN (SELECT file_id FROM pick)
+""")
+
+
+def _snapshot_rejects_sql() -> str:
+    from curveworks.sources.snapshots import PRUNE_COLUMNS_SQL, RAW_SNAPSHOT_SCAN_SQL
+
+    return _snapshot_sql(f"""
+, scan AS ({RAW_SNAPSHOT_SCAN_SQL}),
+pruned AS ({PRUNE_COLUMNS_SQL}),
+dups AS (SELECT file_id, count(*) AS k FROM (SELECT file_id FROM q GROUP BY file_id, metric_id, month
+                                             HAVING count(*) > 1) GROUP BY file_id)
+SELECT file_id, 'not_in_manifest' AS reason, path, CAST(NULL AS VARCHAR) AS detail FROM snapshot_files
+  WHERE file_id NOT IN (SELECT file_id FROM manifest)
+UNION ALL SELECT file_id, 'no_data', path, NULL FROM snapshot_files
+  WHERE file_id NOT IN (SELECT file_id FROM scan)
+UNION ALL SELECT p.file_id, 'missing_column', f.path, array_to_string(p.missing, ',')
+  FROM pruned p JOIN snapshot_files f ON p.file_id = f.file_id WHERE NOT p.valid
+UNION ALL SELECT d.file_id, 'duplicate_quote', f.path, CAST(d.k AS VARCHAR)
+  FROM dups d JOIN snapshot_files f ON d.file_id = f.file_id
+""")
+
+
+SNAPSHOT_REJECTS_SQL = _snapshot_rejects_sql()
