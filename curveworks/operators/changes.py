@@ -40,3 +40,27 @@ def curve_changes(history: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFra
             .withColumn("prev_collected_date", F.lag("collected_date").over(w))
             .select("instrument", "month_rank", "collected_date", "report_id", "pos", "price",
                     "prev_collected_date", "prev_price", (F.col("price") - F.col("prev_price")).alias("change")))
+
+
+def _curve_changes_sql() -> str:
+    from curveworks.operators.history import COMBINED_HISTORY_SQL
+
+    prices = {m: snake_name(h) for m, h in DEFAULT_SPEC.price_headers().items()}
+    unpivot = " UNION ALL ".join(
+        f"SELECT report_id, pos, collected_date, month_rank, '{m}' AS instrument, {c} AS price FROM h"
+        for m, c in prices.items())
+    return f"""
+WITH h AS ({COMBINED_HISTORY_SQL}),
+l AS ({unpivot}),
+q AS (SELECT * FROM l WHERE price IS NOT NULL AND month_rank IS NOT NULL),
+w AS (SELECT *, lag(price) OVER o AS prev_price, lag(collected_date) OVER o AS prev_collected_date FROM q
+      WINDOW o AS (PARTITION BY instrument, month_rank ORDER BY collected_date NULLS FIRST, report_id, pos))
+SELECT instrument, month_rank, collected_date, report_id, pos, price, prev_collected_date, prev_price,
+       price - prev_price AS change
+FROM w
+"""
+
+
+# Reference SQL (DuckDB) for curve_changes over the report_rows and
+# report_templates views.
+CURVE_CHANGES_SQL = _curve_changes_sql()

@@ -224,3 +224,11 @@ TRIM_INCOMPLETE_TAIL_SQL = _trim_sql(exact=False)
 TRIM_INCOMPLETE_TAIL_EXACT_SQL = _trim_sql(exact=True)
 
 DATE_SPAN_SQL = f"SELECT min(collected_date) AS first_date, max(collected_date) AS last_date FROM ({COMBINED_HISTORY_SQL})"
+
+# Reference SQL (DuckDB) for union_history.
+UNION_HISTORY_SQL = _report_sql(f""", w AS (SELECT s.*, fl.incomplete FROM scan s
+  JOIN ({_flags_body(True)}) fl ON fl.report_id = s.report_id AND fl.pos = s.pos),
+t AS (SELECT *, max(pos) FILTER (WHERE incomplete = 0) OVER (PARTITION BY report_id) AS l,
+             max(pos) OVER (PARTITION BY report_id) AS last FROM w)
+SELECT report_id, pos, header, cells FROM t
+WHERE CASE WHEN l = last THEN true WHEN l IS NOT NULL THEN pos < l ELSE pos < last END""")

@@ -361,3 +361,9 @@ UNION ALL {plain}
 
 
 DISPLAY_COLUMNS_SQL = _display_names_sql()
+
+PER_GALLON_PRICES_SQL = _over_quotes(f"""
+SELECT file_id, line_no, metric_id, month, {_sql_price('prior_settle')} AS price_per_barrel,
+       {_sql_price('prior_settle')} / 42.0 AS price_per_gallon
+FROM q WHERE metric_id = 'USGC-HSFO'
+""")
