@@ -90,12 +90,16 @@ def pivot_curves(split_quotes: DataFrame, fields=PIVOT_FIELDS) -> DataFrame:
     Maps hold every instrument quoted for the label (null values kept), so
     the pivot needs no instrument list and no discovery pass.
     """
+    n_lines = F.count(F.lit(1))
+    n_keys = F.size(F.array_distinct(F.collect_list(F.struct("metric_id"))))
+
+    def instrument_map(f):
+        entries = F.collect_list(F.when(F.col("metric_id").isNotNull(), F.struct("metric_id", F.col(f))))
+        # A label quoted twice by one instrument gets no map (its file is dropped below).
+        return F.when(n_lines == n_keys, F.map_from_entries(entries))
+
     grouped = split_quotes.groupBy("file_id", "month").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.size(F.array_distinct(F.collect_list(F.struct("metric_id")))).alias("_k"),
-        *[F.map_from_entries(F.collect_list(F.when(F.col("metric_id").isNotNull(),
-                                                   F.struct("metric_id", F.col(f))))).alias(f) for f in fields],
-    )
+        n_lines.alias("_n"), n_keys.alias("_k"), *[instrument_map(f).alias(f) for f in fields])
     bad = F.max((F.col("_n") > F.col("_k")).cast("int")).over(Window.partitionBy("file_id"))
     return grouped.withColumn("_bad", bad).where(F.col("_bad") == 0).select("file_id", "month", *fields)
 
@@ -367,3 +371,21 @@ SELECT file_id, line_no, metric_id, month, {_sql_price('prior_settle')} AS price
        {_sql_price('prior_settle')} / 42.0 AS price_per_gallon
 FROM q WHERE metric_id = 'USGC-HSFO'
 """)
+
+
+def _pivot_curves_sql() -> str:
+    fields = {"prior_settle": "prior_settle", "collected_date": "collected_date",
+              "last_updated_date": "last_updated_date", "last_updated_time_local": "last_updated_time_local",
+              "last_updated_time_zone": "last_updated_time_zone"}
+    maps = ",\n  ".join(
+        f"map_from_entries(list(struct_pack(k := metric_id, v := {c})) FILTER (WHERE metric_id IS NOT NULL)) AS {out}"
+        for out, c in fields.items())
+    return _over_quotes(_SQL_PARSED + f"""
+, bad AS (SELECT DISTINCT file_id FROM q GROUP BY file_id, metric_id, month HAVING count(*) > 1)
+SELECT file_id, month,
+  {maps}
+FROM s WHERE file_id NOT IN (SELECT file_id FROM bad) GROUP BY file_id, month
+""")
+
+
+PIVOT_CURVES_SQL = _pivot_curves_sql()
