@@ -7,7 +7,7 @@ kept rows replace that report's rows in the history (dynamic partition
 overwrite on ``report_id``; a report that now keeps nothing gets a
 tombstone row). Each report's collected-date span is stored beside it, so
 the context's first and last date are refreshed from one small row per
-report. Rejected reports are appended to a log as they arrive.
+report. Rejected reports are logged as they arrive, one entry per report.
 """
 
 from __future__ import annotations
@@ -54,7 +54,11 @@ def process_report_batch(batch: DataFrame, state: str, template, entries, spec:
                                            F.lit(None).cast("string").alias("last_date"), "report_id")))
         (spans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("report_id").parquet(f"{state}/_spans"))
-        hist.schema_rejects(headers, template).write.mode("append").parquet(f"{state}/_rejects")
+        # One partition per report, replaced when the report arrives again, so
+        # a replayed batch never logs a reject twice.
+        (hist.schema_rejects(headers, template).withColumn("logged_at", F.current_timestamp())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("report_id").parquet(f"{state}/_rejects"))
         span = spark.read.schema("first_date string, last_date string, report_id string").parquet(
             f"{state}/_spans").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
         ctx.combined_context(span, entries, spec.source_label).write.mode("overwrite").parquet(f"{state}/context")
