@@ -41,3 +41,12 @@ def test_publish_runs_write_rejects(spark, sf001, scratch):
     archived = spark.read.parquet(os.path.join(scratch, "archive"))
     assert archived.select("page_id").distinct().count() == rows.select("page_id").distinct().count()
     assert without.count() == jobs.pages_without_table(spark, sf001).count()
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from curveworks.__main__ import job_names, main
+
+    assert {"daily_curve", "backfill", "combined_history"} <= set(job_names())
+    out = os.path.join(scratch, "curve")
+    assert main(["daily_curve", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == jobs.daily_curve(spark, sf0001).count()
