@@ -80,3 +80,27 @@ def test_template_projection_order_and_missing(spark):
         curves.daily_curve(quotes, ["Lookup-Key", "Jet Fuel"])
     with pytest.raises(ValueError, match="month rank"):
         curves.daily_curve(quotes, ["month rank"])
+
+
+def test_coalesce_takes_first_instrument_and_sentinels_win(spark):
+    from curveworks.operators import quotes as qo
+
+    # Made-up quotes of one label: Brent has no date, Gasoline-RBOB a
+    # sentinel stamp, WTI a real one; name order makes the sentinel win.
+    rows = [(1, 1, "WTI", "MAY 2024", "1", "16:05:09 CT 03 Apr 2024", "2024-04-04"),
+            (1, 2, "Brent", "MAY 2024", "2", None, None),
+            (1, 3, "Gasoline-RBOB", "MAY 2024", "3", "-", "2024-04-05")]
+    q = spark.createDataFrame(rows, "file_id bigint, line_no int, metric_id string, month string, "
+                                    "prior_settle string, updated string, collected_date string")
+    got = qo.coalesce_by_pattern(qo.split_column(q)).collect()[0]
+    assert (got["collected_date"], got["updated_date"], got["updated_time"], got["updated_time_zone"]) == \
+        ("2024-04-05", "_", "-", "-")
+    assert qo.coalesce_columns(q).collect()[0]["collected_date"] == "2024-04-05"
+
+
+def test_report_date_is_first_row_not_most_frequent(spark):
+    lines = [line("WTI", "MAY 2020", "1", date="2020-04-07"), line("WTI", "JUN 2020", "2", date="2020-04-06"),
+             line("WTI", "JUL 2020", "3", date="2020-04-06")]
+    df = files_df(spark, [(1, "outputs_csv/2020-04-06 ~ X ~ v1.csv", "\n".join([HEADER, SECOND] + lines))])
+    shaped = curves.shape_curves(snapshots.clean_quotes(df)).collect()
+    assert {r["report_date"] for r in shaped} == {"2020-04-07"}
