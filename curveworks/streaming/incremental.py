@@ -12,7 +12,7 @@ so far. Per batch:
    so a batch cut short is redone in full on restart.
 2. For every (snapshot date, name) the batch touches, the latest version is
    recomputed from ``_index`` (pruned to those dates) and stored in
-   ``_candidates``.
+   ``_candidates``, partitioned by (date, name) so only those pairs change.
 3. Every report (name, report date) claimed before or after by a touched
    pair is recomputed from ``_candidates`` and rewritten with dynamic
    partition overwrite; a report no candidate claims any more is replaced
@@ -39,7 +39,7 @@ from curveworks.spec import DEFAULT_SPEC, CurveSpec
 
 INDEX_SCHEMA = ("file_id bigint, name string, version int, modified_at timestamp_ntz, path string, "
                 "report_date string, snapshot_date date")
-CANDIDATE_SCHEMA = "name string, file_id bigint, version int, report_date string, snapshot_date date"
+CANDIDATE_SCHEMA = "file_id bigint, version int, report_date string, snapshot_date date, name string"
 
 
 def _read(spark, path, schema):
@@ -89,9 +89,11 @@ def process_snapshot_batch(batch: DataFrame, state: str, template, entries, spec
         latest = latest.persist()
         keys = (touched_old.unionByName(latest.select("name", "report_date"))
                 .where(F.col("report_date").isNotNull()).distinct().persist())
-        (latest.select("name", "file_id", "version", "report_date", "snapshot_date")
+        # Partitioned by (date, name): the overwrite replaces exactly the
+        # pairs this batch touched and keeps every other name of that date.
+        (latest.select("file_id", "version", "report_date", "snapshot_date", "name")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_date").parquet(cand_path))
+         .partitionBy("snapshot_date", "name").parquet(cand_path))
 
         cands = spark.read.schema(CANDIDATE_SCHEMA).parquet(cand_path).join(keys, ["name", "report_date"], "left_semi")
         rank = F.struct("snapshot_date", "version")
