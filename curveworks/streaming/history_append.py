@@ -7,7 +7,8 @@ kept rows replace that report's rows in the history (dynamic partition
 overwrite on ``report_id``; a report that now keeps nothing gets a
 tombstone row). Each report's collected-date span is stored beside it, so
 the context's first and last date are refreshed from one small row per
-report. Rejected reports are logged as they arrive, one entry per report.
+report. Rejected reports are logged as they arrive, one entry per report
+(see :func:`logged_rejects`).
 """
 
 from __future__ import annotations
@@ -54,9 +55,15 @@ def process_report_batch(batch: DataFrame, state: str, template, entries, spec:
                                            F.lit(None).cast("string").alias("last_date"), "report_id")))
         (spans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("report_id").parquet(f"{state}/_spans"))
-        # One partition per report, replaced when the report arrives again, so
-        # a replayed batch never logs a reject twice.
-        (hist.schema_rejects(headers, template).withColumn("logged_at", F.current_timestamp())
+        # One partition per arriving report, replaced each time it arrives: a
+        # rejected report gets its entry, an accepted one a tombstone (null
+        # fingerprint), so a replay never logs twice and a fixed report
+        # leaves the log.
+        rejected = hist.schema_rejects(headers, template)
+        accepted = arrived.join(rejected.select("report_id"), "report_id", "left_anti").select(
+            "report_id", F.lit(None).cast("array<string>").alias("header"),
+            F.lit(None).cast("string").alias("fingerprint"))
+        (rejected.unionByName(accepted).withColumn("logged_at", F.current_timestamp())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("report_id").parquet(f"{state}/_rejects"))
         span = spark.read.schema("first_date string, last_date string, report_id string").parquet(
@@ -85,3 +92,10 @@ def appended_history(spark: SparkSession, state: str, template, spec: CurveSpec
     """The history the stream keeps, in the combined history's columns."""
     df = spark.read.schema(_history_schema(template, spec)).parquet(f"{state}/history")
     return df.where(F.col("pos").isNotNull()).select("report_id", "pos", *[snake_name(h) for h in template])
+
+
+def logged_rejects(spark: SparkSession, state: str) -> DataFrame:
+    """Reports the stream currently holds as rejected by the template gate."""
+    df = spark.read.schema("header array<string>, fingerprint string, logged_at timestamp, report_id string").parquet(
+        f"{state}/_rejects")
+    return df.where(F.col("fingerprint").isNotNull()).select("report_id", "header", "fingerprint", "logged_at")
