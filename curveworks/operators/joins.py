@@ -15,14 +15,17 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def semi_join_checked(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def semi_join_checked(big: DataFrame, keys: DataFrame, on: str, max_rows: int = MAX_BROADCAST_KEYS,
+                      shuffle_beyond: bool = True) -> DataFrame:
     """Rows of ``big`` whose ``on`` value is in ``keys``.
 
     When the key list is proven small it is broadcast, so the filter runs in
     the scan tasks of ``big`` and nothing of ``big`` moves. Beyond the bound
-    the plain semi join is left to the planner (a shuffle join).
+    the plain semi join is left to the planner (a shuffle join), or, with
+    ``shuffle_beyond=False``, ``big`` is returned whole for a caller that
+    filters later anyway and would rather not move ``big``.
     """
     k = keys.select(on).distinct()
     if fits(k, max_rows):
         return big.join(F.broadcast(k), on, "left_semi")
-    return big.join(k, on, "left_semi")
+    return big.join(k, on, "left_semi") if shuffle_beyond else big

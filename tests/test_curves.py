@@ -104,3 +104,14 @@ def test_report_date_is_first_row_not_most_frequent(spark):
     df = files_df(spark, [(1, "outputs_csv/2020-04-06 ~ X ~ v1.csv", "\n".join([HEADER, SECOND] + lines))])
     shaped = curves.shape_curves(snapshots.clean_quotes(df)).collect()
     assert {r["report_date"] for r in shaped} == {"2020-04-07"}
+
+
+def test_backfill_same_with_and_without_broadcast(spark, sf001):
+    from curveworks.plans import backfill as bf
+    from curveworks.sources.tables import read_table
+
+    files = read_table(spark, sf001, "snapshot_files")
+    template = list(DEFAULT_TEMPLATE)
+    broadcast = bf.backfill(files, template)
+    shuffled = bf.backfill(files, template, max_broadcast_keys=1)
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
