@@ -133,8 +133,9 @@ def snapshot_name(spark: SparkSession, root: str) -> DataFrame:
 def latest_snapshot_for_date(spark: SparkSession, root: str, snapshot_date=None, name=None) -> DataFrame:
     """Quotes of the latest snapshot of one date (default: the newest date)."""
     files = _files(spark, root)
-    pick = ver.latest_for_date(snap.snapshot_manifest(files), snapshot_date, name).select("file_id")
-    return snap.clean_quotes(files.join(pick, "file_id", "left_semi"))
+    pick = ver.latest_for_date(snap.snapshot_manifest(_listing(spark, root)), snapshot_date, name).select("file_id")
+    # One row at most (a global top-1), so it is broadcast into the file scan.
+    return snap.clean_quotes(files.join(F.broadcast(pick), "file_id", "left_semi"))
 
 
 def raw_snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
