@@ -25,7 +25,7 @@ from curveworks.functions.text import snake_name
 from curveworks.operators.joins import MAX_BROADCAST_KEYS, semi_join_checked
 from curveworks.operators.versions import latest_version_per_date
 from curveworks.plans.curves import shape_curves, template_projection
-from curveworks.sources.snapshots import clean_quotes, prune_columns, raw_snapshot_scan, snapshot_manifest
+from curveworks.sources.snapshots import clean_quotes, has_data_lines, prune_columns, snapshot_manifest
 from curveworks.spec import CORE_INSTRUMENTS, DEFAULT_SPEC, CurveSpec
 
 
@@ -122,8 +122,7 @@ def snapshot_rejects(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC, listing_f
     manifest = snapshot_manifest(src).select("file_id")
     not_listed = listing.join(manifest, "file_id", "left_anti").select(
         "file_id", F.lit("not_in_manifest").alias("reason"), "path", F.lit(None).cast("string").alias("detail"))
-    with_rows = raw_snapshot_scan(files).select("file_id").distinct()
-    no_data = listing.join(with_rows, "file_id", "left_anti").select(
+    no_data = files.where(~has_data_lines()).select(
         "file_id", F.lit("no_data").alias("reason"), "path", F.lit(None).cast("string").alias("detail"))
     pruned = prune_columns(files).where(~F.col("valid")).join(listing, "file_id").select(
         "file_id", F.lit("missing_column").alias("reason"), "path", F.array_join("missing", ",").alias("detail"))

@@ -109,6 +109,14 @@ def raw_snapshot_scan(files: DataFrame, header_lines: int = 2) -> DataFrame:
     )
 
 
+def has_data_lines(header_lines: int = 2) -> Column:
+    """Whether a file's text holds a non-blank line after its header lines;
+    evaluated per file on the split text, without exploding it."""
+    lines = F.split(F.col("content"), "\n", -1)
+    after = F.slice(lines, header_lines + 1, F.greatest(F.size(lines), F.lit(1)))
+    return F.exists(after, lambda line: strip_cr(line) != "")
+
+
 def normalized_header(header: Column) -> Column:
     return F.transform(header, normalize_name)
 

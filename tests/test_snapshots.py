@@ -78,3 +78,23 @@ def test_raw_scan_keeps_odd_lines(spark):
     assert rows[0]["header"][0] == "Metric ID"
     only_headers = files_df(spark, [(2, "outputs_csv/b.csv", HEADER + "\n" + SECOND + "\n")])
     assert snapshots.raw_snapshot_scan(only_headers).count() == 0
+
+
+def test_snapshot_rejects_reasons(spark):
+    from curveworks.plans import backfill as bf
+
+    # Made-up folder: a header-only file (blank line after the headers), a
+    # file lacking the collected date, a file repeating a quote key, a file
+    # outside the folder layout and a good one.
+    good = "\n".join([HEADER, SECOND, line("WTI", "MAY 2020", "1")])
+    cols = HEADER.split(",")
+    rows = [
+        (1, "outputs_csv/2020-04-06 ~ X ~ v1.csv", HEADER + "\n" + SECOND + "\n\r\n"),
+        (2, "outputs_csv/2020-04-06 ~ X ~ v2.csv", "\n".join([",".join(cols[:-1]), SECOND, "WTI,MAY 2020"])),
+        (3, "outputs_csv/2020-04-06 ~ X ~ v3.csv", good + "\n" + line("WTI", "MAY 2020", "1")),
+        (4, "outputs_csv/Archive/2020-04-06 ~ X ~ v4.csv", good),
+        (5, "outputs_csv/2020-04-06 ~ X ~ v5.csv", good),
+    ]
+    got = {(r["file_id"], r["reason"]): r["detail"] for r in bf.snapshot_rejects(files_df(spark, rows)).collect()}
+    assert got == {(1, "no_data"): None, (2, "missing_column"): "collected_date", (3, "duplicate_quote"): "1",
+                   (4, "not_in_manifest"): None}
