@@ -20,8 +20,9 @@ from curveworks.llm.common import read_table, staged
 TARGETS = {"good": 0.92, "poor": 0.06, "toxic": 0.02}
 #: Labelled documents that the classifier learns from (about; chosen by hash), and its features.
 SAMPLE, BUCKETS = 6000, 1 << 14
-#: Spread, in standard errors, from which a feature counts.
-CLEAR = 4.0
+#: A feature counts if it is at least this many times as common (or as rare) in a domain as outside,
+#: by this many standard errors. So the many words that differ a little don't drown the few that tell.
+TELLING, CLEAR = 2.0, 4.0
 #: Steps of the fit at most, and the deviation (share of all tokens) at which it ends.
 STEPS, CLOSE = 60, 1e-4
 
@@ -66,7 +67,7 @@ def learn(docs: DataFrame, labels: DataFrame, domains: list[str], most: int = SA
             inside, outside = row[domain], sum(row[d] for d in domains) - row[domain]
             a, b = (inside + 0.5) / (own + 1), (outside + 0.5) / (rest + 1)
             mean = (inside + outside + 1) / (total + 2)
-            if abs(a - b) > CLEAR * math.sqrt(mean * (1 - mean) * (1 / own + 1 / rest)):
+            if max(a / b, b / a) >= TELLING and abs(a - b) > CLEAR * math.sqrt(mean * (1 - mean) * (1 / own + 1 / rest)):
                 weights[row["bucket"]] = round(math.log(a / b), 4)
         model[domain] = (math.log((own + 0.5) / (rest + 0.5)), weights)
     return model
