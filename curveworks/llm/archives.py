@@ -58,7 +58,7 @@ def zip_members(file: pa.NativeFile) -> list[Member]:
     size = file.size()
     first = max(0, size - 65_557)  # the end record and the longest comment
     tail = file.read_at(size - first, first)
-    at = tail.rfind(b"PK\5\6")
+    at = tail.rfind(b"PK\5\6", 0, max(0, len(tail) - 18))
     while at >= 0 and at + 22 + struct.unpack_from("<H", tail, at + 20)[0] != len(tail):
         at = tail.rfind(b"PK\5\6", 0, at)
     if at < 0:

@@ -321,7 +321,8 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     classes = staged(classes, "set-classes")
     # Unshared shingles may be a quarter of the set at most. Half of the domain settles that for most sets; for
     # the others all of it counts, and only what they share among themselves, as partners stay or go together.
-    likely = with_partners(classes, shared_shingles(docs, ranges, half=True), "n_half")
+    half = max(2 * spark.sparkContext.defaultParallelism, entries // (2 * PACK))
+    likely = with_partners(classes, shared_shingles(docs, half, half=True), "n_half")
     likely = staged(docs.join(likely.withColumnRenamed("first", "doc_id"), "doc_id"), "likely-texts")
     for _ in range(PASSES):
         likely = staged(with_partners(likely, shared_shingles(likely, ranges, half=False), "n_shingles"), "likely-texts")
