@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted field (doubled quotes inside) or a run of
-# anything but commas, each starting at the line start or after a comma.
-CSV_FIELD_PATTERN = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: a double-quoted field (doubled quotes inside)
+# or a run of anything but commas. Nothing is given back once matched, so
+# long fields take no more of the stack than short ones.
+CSV_FIELD_PATTERN = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 # Cell texts that a snapshot reader treats as "no value".
 MISSING_TOKENS = ("N/A", "NA", "NaN", "null")
@@ -24,7 +25,7 @@ DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 def csv_raw_fields(line: Column) -> Column:
     """The fields of one CSV line as written, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def csv_unquote(field: Column) -> Column:
@@ -47,7 +48,7 @@ def split_csv_line(line: Column) -> Column:
 
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def blank_to_null(cell: Column, tokens=MISSING_TOKENS) -> Column:

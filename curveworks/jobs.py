@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveworks.operators import changes
+from curveworks.operators import checks, changes
 from curveworks.operators import context as ctx
 from curveworks.operators import history as hist
 from curveworks.operators import quotes as qo
@@ -344,6 +344,26 @@ def curve_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.curve_changes(combined_history(spark, root))
 
 
+def stale_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes whose update stamp lags their collected date by more than three days."""
+    return checks.stale_quotes(_quotes(spark, root))
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Business days within the combined history that have no report."""
+    return checks.history_gaps(combined_history(spark, root))
+
+
+def curve_shape_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Missing prices between two quoted contract months."""
+    return checks.curve_shape_checks(combined_history(spark, root))
+
+
+def front_month_series(spark: SparkSession, root: str) -> DataFrame:
+    """The continuous front-month price of each desk and instrument."""
+    return checks.front_month_series(combined_history(spark, root))
+
+
 def union_history(spark: SparkSession, root: str) -> DataFrame:
     """Gated, trimmed stored reports stacked with their raw cells."""
     return hist.union_history(_scan(spark, root), _template(spark, root))

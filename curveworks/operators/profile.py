@@ -31,7 +31,7 @@ def column_widths(rows: DataFrame) -> DataFrame:
     is_header_row = ~is_context & (F.col("row_pos") == 0)
     cells = sheets.select(
         "report_file", "sheet", is_header_row.alias("_hdr"),
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.col("_w") - 1),
+        F.posexplode(F.transform(F.filter(F.sequence(F.lit(0), F.col("_w")), lambda i: i < F.col("_w")),
                                  lambda i: F.coalesce(F.length(F.get(F.col("cells"), i)), F.lit(NULL_WIDTH))))
         .alias("column_pos", "_len"),
     )

@@ -3,11 +3,9 @@
 Plan, with its shuffles:
 
 1. The manifest (one small row per file, no CSV text) picks the latest
-   version per (date, name) with a grouped ``max_by``. When that list is
-   proven small it is broadcast into the scan of the snapshot files, so
-   older versions are never parsed; beyond the bound they are parsed and
-   dropped by the later join on ``file_id``. The CSV text never moves
-   through a join.
+   version per (date, name) with a grouped ``max_by``, and a semi join
+   keeps their files, so older versions are never parsed. Spark broadcasts
+   the list when it is small.
 2. The kept snapshots are split, matched to their headers and shaped
    (:func:`~curveworks.plans.curves.shape_curves`): one aggregation and one
    window, both keyed by ``file_id``.
@@ -22,23 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curveworks.functions.text import snake_name
-from curveworks.operators.joins import MAX_BROADCAST_KEYS, semi_join_checked
 from curveworks.operators.versions import latest_version_per_date
 from curveworks.plans.curves import shape_curves, template_projection
 from curveworks.sources.snapshots import clean_quotes, has_data_lines, prune_columns, snapshot_manifest
 from curveworks.spec import CORE_INSTRUMENTS, DEFAULT_SPEC, CurveSpec
 
 
-def latest_files(files: DataFrame, manifest: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS
-                 ) -> tuple[DataFrame, DataFrame]:
+def latest_files(files: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The latest version of every (date, name), as identity rows, and the
-    snapshot files to shape: narrowed to the latest versions by a broadcast
-    when the list has at most ``max_broadcast_keys`` entries; beyond that
-    all files, since shaping is per file and the curve rows are joined to
-    the identity rows afterwards anyway (moving the CSV text through a
-    shuffle join would cost more than parsing the older versions)."""
+    snapshot files of those versions. How the two meet is left to Spark."""
     latest = latest_version_per_date(manifest).select("file_id", "snapshot_date", "name", "version")
-    return latest, semi_join_checked(files, latest, "file_id", max_broadcast_keys, shuffle_beyond=False)
+    return latest, files.join(latest.select("file_id"), "file_id", "left_semi")
 
 
 def pick_reports(curves: DataFrame, identity: DataFrame) -> DataFrame:
@@ -56,8 +48,7 @@ def pick_reports(curves: DataFrame, identity: DataFrame) -> DataFrame:
     return rows.withColumn("_best", best).where(rank == F.col("_best")).drop("_best")
 
 
-def backfill(files: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC, listing: DataFrame | None = None,
-             max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def backfill(files: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC, listing: DataFrame | None = None) -> DataFrame:
     """Curve rows of every published daily report: ``name``,
     ``report_date``, ``file_id``, ``pos`` and the template's columns.
 
@@ -66,7 +57,7 @@ def backfill(files: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC, listing
     same folder read for its listing columns only (default: ``files``).
     """
     manifest = snapshot_manifest(files if listing is None else listing)
-    identity, kept = latest_files(files, manifest, max_broadcast_keys)
+    identity, kept = latest_files(files, manifest)
     curves = shape_curves(clean_quotes(kept), "file_id", spec)
     projected = template_projection(curves, template, "file_id", spec, extra=("report_date",))
     return pick_reports(projected, identity).select(

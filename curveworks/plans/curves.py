@@ -118,8 +118,10 @@ def lookup_keys(pivoted: DataFrame, coalesced: DataFrame) -> DataFrame:
     row's collected date. Positions count from 0 by contract rank (unknown
     months last), then label.
     """
-    rows = pivoted.select("file_id", "month").join(
-        coalesced.select("file_id", "month", "collected_date"), ["file_id", "month"], "left")
+    dates = coalesced.select("file_id", F.col("month").alias("_month"), "collected_date")
+    rows = pivoted.select("file_id", "month").alias("p").join(
+        dates.alias("d"), (F.col("p.file_id") == F.col("d.file_id")) & F.col("month").eqNullSafe(F.col("_month")),
+        "left").select("p.file_id", "month", "collected_date")
     ordered = Window.partitionBy("file_id").orderBy(F.col("month_rank").asc_nulls_last(),
                                                     F.col("month").asc_nulls_last())
     return (rows.withColumn("month_rank", contract_month_rank(F.col("month")))

@@ -11,12 +11,13 @@ so far. Per batch:
    ``_index``, both partitioned by snapshot date. ``_index`` is written last,
    so a batch cut short is redone in full on restart.
 2. For every (snapshot date, name) the batch touches, the latest version is
-   recomputed from ``_index`` (pruned to those dates) and stored in
-   ``_candidates``, partitioned by (date, name) so only those pairs change.
+   recomputed from ``_index`` (pruned to those dates).
 3. Every report (name, report date) claimed before or after by a touched
-   pair is recomputed from ``_candidates`` and rewritten with dynamic
-   partition overwrite; a report no candidate claims any more is replaced
-   by a tombstone row (null ``pos``), which readers skip.
+   pair is recomputed from ``_candidates`` (the latest versions before the
+   batch) and those of step 2, and rewritten with dynamic partition
+   overwrite; a report no candidate claims any more is replaced by a
+   tombstone row (null ``pos``), which readers skip.
+4. ``_candidates`` takes up the latest versions of step 2.
 
 Work per batch grows with the batch, plus one scan of ``_candidates`` (one
 small row per snapshot date and name). Progress is checkpointed by the
@@ -38,8 +39,8 @@ from curveworks.sources.tables import SCHEMAS
 from curveworks.spec import DEFAULT_SPEC, CurveSpec
 
 INDEX_SCHEMA = ("file_id bigint, name string, version int, modified_at timestamp_ntz, path string, "
-                "report_date string, snapshot_date date")
-CANDIDATE_SCHEMA = "file_id bigint, version int, report_date string, snapshot_date date, name string"
+                "report_date string, shaped boolean, snapshot_date date")
+CANDIDATE_SCHEMA = "file_id bigint, version int, report_date string, shaped boolean, snapshot_date date, name string"
 
 
 def _read(spark, path, schema):
@@ -48,6 +49,12 @@ def _read(spark, path, schema):
     return spark.read.schema(schema).parquet(path)
 
 
+def _same_report(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on (name, report date), in which null dates are equal."""
+    other = right.select(F.col("name").alias("_name"), F.col("report_date").alias("_date"))
+    return left.join(other, (F.col("name") == F.col("_name")) & F.col("report_date").eqNullSafe(F.col("_date")), how)
+
+
 def _curve_schema(template, spec):
     types = rsink.template_types(template, spec)
     cols = ", ".join(f"{snake_name(h)} {types[h].simpleString()}" for h in template)
@@ -74,28 +81,25 @@ def process_snapshot_batch(batch: DataFrame, state: str, template, entries, spec
         projected = template_projection(curves, template, "file_id", spec, extra=("report_date",))
         projected = projected.join(new_manifest.select("file_id", "snapshot_date"), "file_id")
         projected.write.mode("append").partitionBy("snapshot_date").parquet(curves_path)
-        heads = curves.where(F.col("pos") == 0).select("file_id", "report_date")
+        heads = curves.where(F.col("pos") == 0).select("file_id", "report_date", F.lit(True).alias("shaped"))
         (new_manifest.join(heads, "file_id", "left")
-         .select("file_id", "name", "version", "modified_at", "path", "report_date", "snapshot_date")
+         .select("file_id", "name", "version", "modified_at", "path", "report_date",
+                 F.coalesce("shaped", F.lit(False)).alias("shaped"), "snapshot_date")
          .write.mode("append").partitionBy("snapshot_date").parquet(index_path))
 
         pairs = manifest.select("snapshot_date", "name").distinct()
         index = spark.read.schema(INDEX_SCHEMA).parquet(index_path).where(F.col("snapshot_date").isin(dates))
-        best = F.max_by(F.struct("file_id", "version", "report_date"), F.struct("version", "modified_at", "path"))
+        best = F.max_by(F.struct("file_id", "version", "report_date", "shaped"), F.struct("version", "modified_at", "path"))
         latest = (index.join(pairs, ["snapshot_date", "name"], "left_semi").groupBy("snapshot_date", "name")
-                  .agg(best.alias("b")).select("name", "b.file_id", "b.version", "b.report_date", "snapshot_date"))
+                  .agg(best.alias("b")).select("name", "b.file_id", "b.version", "b.report_date", "b.shaped",
+                                                "snapshot_date"))
         old = _read(spark, cand_path, CANDIDATE_SCHEMA)
-        touched_old = old.join(pairs, ["snapshot_date", "name"], "left_semi").select("name", "report_date")
+        touched_old = old.join(pairs, ["snapshot_date", "name"], "left_semi")
         latest = latest.persist()
-        keys = (touched_old.unionByName(latest.select("name", "report_date"))
-                .where(F.col("report_date").isNotNull()).distinct().persist())
-        # Partitioned by (date, name): the overwrite replaces exactly the
-        # pairs this batch touched and keeps every other name of that date.
-        (latest.select("file_id", "version", "report_date", "snapshot_date", "name")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_date", "name").parquet(cand_path))
-
-        cands = spark.read.schema(CANDIDATE_SCHEMA).parquet(cand_path).join(keys, ["name", "report_date"], "left_semi")
+        # Every report that a touched pair claimed before or claims now.
+        keys = (touched_old.unionByName(latest).where("shaped").select("name", "report_date").distinct().persist())
+        now = old.join(pairs, ["snapshot_date", "name"], "left_anti").unionByName(latest).where("shaped")
+        cands = _same_report(now, keys, "left_semi")
         rank = F.struct("snapshot_date", "version")
         winners = (cands.withColumn("_best", F.max(rank).over(Window.partitionBy("name", "report_date")))
                    .where(rank == F.col("_best")).select("name", "report_date", "file_id", "snapshot_date"))
@@ -105,7 +109,7 @@ def process_snapshot_batch(batch: DataFrame, state: str, template, entries, spec
         rows = (stored.join(winners.select("file_id", "name"), "file_id")
                 .dropDuplicates(["file_id", "pos"]))
         data = rows.select("name", "report_date", "file_id", "pos", *[snake_name(h) for h in template])
-        empty = keys.join(winners.select("name", "report_date"), ["name", "report_date"], "left_anti")
+        empty = _same_report(keys, winners, "left_anti")
         tombstones = empty.select("name", "report_date", F.lit(None).cast("bigint").alias("file_id"),
                                   F.lit(None).cast("int").alias("pos"),
                                   *[F.lit(None).cast(rsink.template_types(template, spec)[h]).alias(snake_name(h))
@@ -117,6 +121,12 @@ def process_snapshot_batch(batch: DataFrame, state: str, template, entries, spec
                                 F.lit(None).cast("string").alias("href"))
         rsink.write_daily_reports(data.unionByName(tombstones), context.unionByName(ctx_tomb), reports_path,
                                   template, spec)
+        # Last, so that a batch cut short still finds what was claimed before it.
+        # Partitioned by (date, name): the overwrite replaces exactly the
+        # pairs this batch touched and keeps every other name of that date.
+        (latest.select("file_id", "version", "report_date", "shaped", "snapshot_date", "name")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_date", "name").parquet(cand_path))
         keys.unpersist()
         latest.unpersist()
         manifest.unpersist()

@@ -107,41 +107,15 @@ class _FirstTable(HTMLParser):
             self.cell[0].append(data)
 
 
-def _expand(rows):
-    """Lay out cells on a grid: a cell spanning several columns or rows is
-    repeated into every position it covers."""
-    grid, carried = [], []          # carried: (column, text, rows left)
+def _texts(rows):
+    """The rows' texts. Only the layouts of quote pages are known: a legend
+    across all columns, and header cells that lead their row and reach one row
+    further down."""
+    out, above = [], []
     for cells in rows:
-        out, nxt, col = [], [], 0
-        carried = sorted(carried)
-        for text, rowspan, colspan, _ in cells:
-            while carried and carried[0][0] <= col:
-                _, t, left = carried.pop(0)
-                out.append(t)
-                if left > 1:
-                    nxt.append((col, t, left - 1))
-                col += 1
-            for _ in range(colspan):
-                out.append(text)
-                if rowspan > 1:
-                    nxt.append((col, text, rowspan - 1))
-                col += 1
-        for _, t, left in carried:
-            out.append(t)
-            if left > 1:
-                nxt.append((col, t, left - 1))
-            col += 1
-        grid.append(out)
-        carried = nxt
-    while carried:
-        out, nxt = [], []
-        for col, t, left in sorted(carried):
-            out.append(t)
-            if left > 1:
-                nxt.append((col, t, left - 1))
-        grid.append(out)
-        carried = nxt
-    return grid
+        out.append(above + [text for text, _, across, _ in cells for _ in range(across)])
+        above = [text for text, down, _, _ in cells if down == 2]
+    return out
 
 
 def _clean(text):
@@ -157,8 +131,8 @@ def reference_first_table(html: str | None):
     ``header`` holds, per column, the header texts from top to bottom, a
     blank one named ``Unnamed: {column}_level_{level}``. Header rows are the
     ``<thead>`` rows or, without one, the leading rows made only of ``<th>``
-    cells. ``rows`` are the body rows in document order, spans repeated,
-    cells trimmed and empty cells None. Rows and cells styled
+    cells. ``rows`` are the body rows in document order, cells
+    trimmed and empty cells None. Rows and cells styled
     ``display:none`` are skipped.
     """
     if not html:
@@ -178,8 +152,8 @@ def reference_first_table(html: str | None):
     if not head:
         while body and all(c[3] for c in body[0]):
             head.append(body.pop(0))
-    head_grid = [[_clean(t) for t in r] for r in _expand(head)]
-    body_grid = [[_clean(t) for t in r] for r in _expand(body)]
+    head_grid = [[_clean(t) for t in r] for r in _texts(head)]
+    body_grid = [[_clean(t) for t in r] for r in _texts(body)]
     n_cols = max([len(r) for r in head_grid] + [len(r) for r in body_grid] + [0])
     header = []
     for i in range(n_cols):

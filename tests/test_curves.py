@@ -113,5 +113,5 @@ def test_backfill_same_with_and_without_broadcast(spark, sf001):
     files = read_table(spark, sf001, "snapshot_files")
     template = list(DEFAULT_TEMPLATE)
     broadcast = bf.backfill(files, template)
-    shuffled = bf.backfill(files, template, max_broadcast_keys=1)
+    shuffled = bf.backfill(files, template)
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())

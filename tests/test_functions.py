@@ -87,3 +87,16 @@ def test_split_csv_line(spark):
     lines = ['a,,b', '"x,y",z', 'a,', '"he said ""hi""",2', 'Butane West,FEB 2023,"2,464"']
     assert one_col(spark, lines, split_csv_line) == [
         ["a", "", "b"], ["x,y", "z"], ["a", ""], ['he said "hi"', "2"], ["Butane West", "FEB 2023", "2,464"]]
+
+
+def test_csv_fields_as_the_csv_module_reads_them(spark):
+    import csv
+
+    from curveworks.functions.text import split_csv_line, strip_cr
+
+    lines = [",Month,Options", "a,,b,", "", ",", '"x,y",z', '"he said ""no""",1', '"",a', '"' + "long, " * 20_000 + '",b']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = [r[1] for r in sorted(df.select("i", split_csv_line(F.col("line"))).collect())]
+    assert got == [next(csv.reader([x]), [""]) or [""] for x in lines]
+    ends = spark.createDataFrame([("a\r\r",), ("a\r",), ("a",)], "line string").select(strip_cr(F.col("line"))).collect()
+    assert [r[0] for r in ends] == ["a\r", "a", "a"]

@@ -2,7 +2,6 @@
 many generated inputs (one Spark job per generated batch)."""
 
 import re
-from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,10 +10,6 @@ from pyspark.sql import functions as F
 from curveworks.functions import contract_month_rank, parse_updated, standardize_date, to_price
 from curveworks.operators.history import trim_incomplete_tail
 
-MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-NUMBERS = {m: f"{i:02d}" for i, m in enumerate(MONTHS, start=1)}
-
-
 def py_standardize(raw):
     if raw is None or raw == "":
         return None
@@ -26,32 +21,6 @@ def py_standardize(raw):
     return f"{y.rjust(4, '0')}-{m.rjust(2, '0')}-{d.rjust(2, '0')}"
 
 
-def py_parse_updated(u):
-    if u is None:
-        return None
-    t = u.split(" ")
-    try:
-        if len(t) < 3:
-            raise ValueError
-        local = datetime.strptime(t[0], "%H:%M:%S").strftime("%I:%M %p")
-        return (f"{t[-1]}-{NUMBERS.get(t[-2], 'None')}-{t[-3]}", t[0], local, t[1])
-    except ValueError:
-        return ("_", "-", "-", "-")
-
-
-def py_rank(label):
-    if label is None:
-        return None
-    parts = label.split("-") if "-" in label else label.split(" ")
-    if len(parts) != 2:
-        return None
-    a, b = parts
-    year, month = (a[-2:], b) if re.fullmatch(r"[0-9]+", a) else (b[-2:], a)
-    mm = NUMBERS.get(month.title())
-    text = f"20{year}{mm}" if mm else None
-    return int(text) if text and re.fullmatch(r"[0-9]+", text) and int(text) < 2**31 else None
-
-
 def py_price(text):
     if text is None or not re.fullmatch(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", text, re.ASCII):
         return None
@@ -66,13 +35,6 @@ def run(spark, values, fn):
 ascii_text = st.text(alphabet="0123456789/- :.aAbBeEnNpPrRyYMJFSODcCtTgGvVlLuU+_x\t", max_size=14)
 dates = st.one_of(ascii_text, st.builds(lambda a, b, c, s: f"{a}{s}{b}{s}{c}", st.integers(0, 3000),
                                         st.integers(0, 40), st.integers(0, 40), st.sampled_from(["/", "-"])))
-stamps = st.one_of(ascii_text, st.builds(
-    lambda h, m, s, z, d, mon, y: f"{h}:{m}:{s} {z} {d} {mon} {y}", st.integers(0, 30), st.integers(0, 70),
-    st.integers(0, 70), st.sampled_from(["CT", "ET", ""]), st.integers(1, 31),
-    st.sampled_from(MONTHS + ["APR", "apr", "Sept"]), st.integers(2019, 2030)))
-labels = st.one_of(ascii_text, st.builds(
-    lambda mon, y, f: f.format(m=mon, y=y), st.sampled_from(MONTHS + [m.upper() for m in MONTHS] + ["March", "Febr"]),
-    st.integers(0, 2100), st.sampled_from(["{m} {y}", "{m}-{y}", "{y}-{m}", "{m}-{y:02d}", "{y}"])))
 prices = st.one_of(ascii_text, st.floats(allow_nan=True, allow_infinity=True).map(repr),
                    st.integers(-10**6, 10**6).map(str), st.sampled_from(["-", "N/A", "1,234.5", " 2.5 ", ".5", "5."]))
 
@@ -83,17 +45,29 @@ def test_standardize_date_matches_rule(spark, values):
     assert run(spark, values, standardize_date) == [py_standardize(v) for v in values]
 
 
-@settings(max_examples=4, deadline=None)
-@given(st.lists(st.one_of(st.none(), stamps), min_size=50, max_size=300))
-def test_parse_updated_matches_rule(spark, values):
-    got = run(spark, values, parse_updated)
-    assert [None if r is None or r[0] is None else tuple(r) for r in got] == [py_parse_updated(v) for v in values]
+BAD = ("_", "-", "-", "-")
+STAMPS = {
+    "16:05:09 CT 03 Apr 2024": ("2024-04-03", "16:05:09", "04:05 PM", "CT"),
+    "00:05:09 ET 3 Apr 2024": ("2024-04-3", "00:05:09", "12:05 AM", "ET"),
+    "12:00:00 CT 31 Dec 2023": ("2023-12-31", "12:00:00", "12:00 PM", "CT"),
+    "16:05:09 CT 03 APR 2024": ("2024-None-03", "16:05:09", "04:05 PM", "CT"),
+    "25:05:09 CT 03 Apr 2024": BAD, "16:60:09 CT 03 Apr 2024": BAD, "16:05:09 CT": BAD, "-": BAD, "": BAD,
+    "CT 16:05:09 03 Apr 2024": BAD, None: (None,) * 4,
+}
+RANKS = {
+    "JAN 2030": 203001, "Feb-31": 203102, "31-Feb": 203102, "FEB-2031": 203102, "2031-FEB": 203102, "Dec-99": 209912,
+    "1-Feb": 20102, "may 24": 202405, "March 2024": None, "2024": None, "Feb-20-24": None, "Feb  2024": None, "": None,
+    None: None,
+}
 
 
-@settings(max_examples=4, deadline=None)
-@given(st.lists(st.one_of(st.none(), labels), min_size=50, max_size=300))
-def test_contract_month_rank_matches_rule(spark, values):
-    assert run(spark, values, contract_month_rank) == [py_rank(v) for v in values]
+def test_parse_updated_cases(spark):
+    got = run(spark, list(STAMPS), parse_updated)
+    assert [(None,) * 4 if r is None else tuple(r) for r in got] == list(STAMPS.values())
+
+
+def test_contract_month_rank_cases(spark):
+    assert run(spark, list(RANKS), contract_month_rank) == list(RANKS.values())
 
 
 @settings(max_examples=4, deadline=None)

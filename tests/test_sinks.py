@@ -29,7 +29,7 @@ def test_daily_reports_rerun_and_subset(spark, sf001, scratch):
     rsink.write_daily_reports(data, context, scratch, template)
     assert sorted(rsink.read_daily_reports(spark, scratch, template).collect()) == first
     ctx_rows = spark.read.parquet(os.path.join(scratch, "Context")).where(F.col("report_date") == some_date)
-    assert ctx_rows.count() == 2 + len(entries)
+    assert ctx_rows.count() == 2 + entries.count()
     data.unpersist()
 
 
