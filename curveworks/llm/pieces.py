@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveworks.llm.common import read_table
+from curveworks.llm.common import in_chunks, read_table
 from curveworks.session import ship_package
 
 SPACE = "▁"
-#: Units of text whose pieces stay known.
-KNOWN = 400_000
+#: Units of text whose pieces stay known, and characters that are encoded at once.
+KNOWN, CHUNK = 150_000, 1_000_000
 
 _CODERS: dict[int, "PieceCoder"] = {}
 
@@ -56,13 +56,13 @@ class PieceCoder:
         whole = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
         line = "" if any("\n" in p for p in self.ids) else "\n"
         self.unit = re.compile(r"[\s\S]+" if whole else f"{SPACE}+[^{SPACE}{line}]*|[^{SPACE}{line}]+|\n")
-        self.apart: dict[tuple[int, int], bool] = {}
         self.forget()
         values = [bytes([int(p.piece[1:-1], 16)]) if p.type == 6 else " \u2047 ".encode() if p.type == 2
                   else b"" if p.type == 3 else p.piece.replace(SPACE, " ").encode() for p in data.pieces]
         self.values = pa.array(values, pa.large_binary())
 
     def forget(self) -> None:
+        self.apart: dict[tuple[int, int], bool] = {}
         self.known: dict[str, int] = {}
         self.flat, self.starts, self.sizes = [], [], []
 
@@ -156,7 +156,9 @@ def encode_pieces(spark: SparkSession, model: str, text: Column) -> Column:
         shared = Shared(spark, file.read())
 
     def encode(texts: pa.Array) -> pa.Array:
-        return coder(shared).encode(texts.to_pylist())
+        values = texts.to_pylist()
+        parts = [coder(shared).encode(values[first:end]) for first, end in in_chunks(values, CHUNK)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return F.arrow_udf(encode, "array<int>")(F.coalesce(text, F.lit("")))
 
