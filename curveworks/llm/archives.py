@@ -33,6 +33,8 @@ from curveworks.session import scratch_path, ship_package
 REVISIT_BYTES = 1000
 #: A package is closed when its records take this many bytes.
 PACKAGE_BYTES = 1 << 30
+#: Rows that a task unpacks at once when it writes, and payload bytes that it hands on at once when it reads.
+SLICE, HANDED_ON = 64, 1 << 22
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -148,7 +150,8 @@ def write_packages(pages: DataFrame, folder: str, date: str, key: str = "page_id
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pa.fs.FileSystem.from_uri(folder)
         files.create_dir(root)
-        records = (r for b in batches for r in b.to_pylist())
+        # Few rows at a time become Python objects, as pages can be long.
+        records = (r for b in batches for at in range(0, b.num_rows, SLICE) for r in b.slice(at, SLICE).to_pylist())
         record = next(records, None)
         while record is not None:
             name, index, at = f"pages-{uuid.uuid4().hex}.wacz", [], 0
@@ -199,7 +202,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     path, file = entry["path"], open_input(entry["path"])
                 found.append(parse_record(file.read_at(entry["length"], entry["start"])))
                 size += found[-1]["payload_bytes"]
-                if size > 1 << 24:
+                if size > HANDED_ON:
                     yield pa.RecordBatch.from_pylist(found, schema)
                     found, size = [], 0
             yield pa.RecordBatch.from_pylist(found, schema)
