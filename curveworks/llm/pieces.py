@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -24,8 +25,8 @@ from curveworks.llm.common import in_chunks, read_table
 from curveworks.session import ship_package
 
 SPACE = "▁"
-#: Units of text whose pieces stay known, and characters that are encoded at once.
-KNOWN, CHUNK = 150_000, 1_000_000
+#: Units of text whose pieces stay known, pairs of pieces that do, and characters and rows that are encoded at once.
+KNOWN, PAIRS, CHUNK, ROWS = 150_000, 500_000, 1_000_000, 500
 
 _CODERS: dict[int, "PieceCoder"] = {}
 
@@ -116,7 +117,7 @@ class PieceCoder:
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The piece ids of each text."""
         split = [self.unit.findall(SPACE * self.prefix + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > KNOWN:
+        if len(self.known) > KNOWN or len(self.apart) > PAIRS:
             self.forget()
         for unit in {u for units in split for u in units}.difference(self.known):
             pieces = self.segment(unit)
@@ -149,6 +150,14 @@ def coder(shared) -> PieceCoder:
     return _CODERS[shared.id]
 
 
+def slices(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in lists of about ``CHUNK`` characters; few are Python strings at a time."""
+    for at in range(0, len(texts), ROWS):
+        values = texts.slice(at, ROWS).to_pylist()
+        for first, end in in_chunks(values, CHUNK):
+            yield values[first:end]
+
+
 def encode_pieces(spark: SparkSession, model: str, text: Column) -> Column:
     """The piece ids of a text under the model file at ``model`` (on the
     machine that starts the job); an empty list for a null or empty text."""
@@ -156,13 +165,29 @@ def encode_pieces(spark: SparkSession, model: str, text: Column) -> Column:
         shared = Shared(spark, file.read())
 
     def encode(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        parts = [coder(shared).encode(values[first:end]) for first, end in in_chunks(values, CHUNK)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(coder(shared).encode, slices(texts))])
 
     return F.arrow_udf(encode, "array<int>")(F.coalesce(text, F.lit("")))
 
 
+def encode_restorably(spark: SparkSession, model: str, text: Column) -> Column:
+    """The piece ids of a text as ``encode_pieces`` gives them, and ``restored``:
+    whether they decode to the text. One pass over the rows does both."""
+    with open(model, "rb") as file:
+        shared = Shared(spark, file.read())
+    kind = pa.struct([("piece_ids", pa.list_(pa.int32())), ("restored", pa.bool_())])
+
+    def code(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], kind)]
+        for values in slices(texts):
+            ids = coder(shared).encode(values)
+            same = [a == b for a, b in zip(coder(shared).decode(ids), values, strict=True)]
+            parts.append(pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], fields=list(kind)))
+        return pa.concat_arrays(parts)
+
+    return F.arrow_udf(code, "piece_ids array<int>, restored boolean")(F.coalesce(text, F.lit("")))
+
+
 def decode_pieces(spark: SparkSession, model: str, ids: Column) -> Column:
     """The text of a list of piece ids; empty for a null or empty list."""
     with open(model, "rb") as file:
@@ -190,6 +215,6 @@ def document_pieces(spark: SparkSession, folder: str, model: str | None = None)
     ship_package(spark)
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = docs.withColumn("piece_ids", encode_pieces(spark, model, F.col("text")))
-    return coded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
-                        (decode_pieces(spark, model, F.col("piece_ids")) == F.coalesce("text", F.lit(""))).alias("restored"))
+    coded = docs.select("doc_id", encode_restorably(spark, model, F.col("text")).alias("coded"))
+    return coded.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").cast("long").alias("n_pieces"),
+                        "coded.restored")
