@@ -12,6 +12,11 @@ Before that, sets that can't have a partner are put aside: a similar set has
 at least 3/4 of their shingles, so these must occur in other sets too. That
 keeps documents that merely share a common passage out of the join.
 
+Many sets just below the threshold share signatures too. So each set brings a
+parity sketch along: one bit per range of hashes, telling whether the set has
+an odd number of shingles there. Where two sketches differ the sets do, so
+sketches that differ too often rule a pair out before it is formed.
+
 Signatures and shingles travel packed: one row holds what many documents have
 in one range of hashes.
 """
@@ -31,11 +36,15 @@ from curveworks.session import ship_package
 
 #: Words of a shingle, and the similarity (as a percentage) from which texts link.
 WORDS, SIMILAR = 5, 75
-#: Characters that are worked on at once, and packed entries that one task compares.
-CHUNK, PACK = 2_000_000, 3_000_000
+#: Characters and rows that are worked on at once, packed entries that one group holds, and those sorted at once.
+CHUNK, ROWS, PACK, SORTED = 1_000_000, 2000, 3_000_000, 300_000
 #: How often the sets left are searched for shingles that none of the others has.
 PASSES = 2
 
+#: Words of 64 bits in a parity sketch, and what is sent about a set with its signatures.
+SKETCH = 8
+ABOUT = np.dtype([("id", np.int64), ("size", np.int64), ("sketch", np.uint64, SKETCH)])
+
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: list[np.ndarray] = []
 
@@ -97,28 +106,59 @@ def in_sampled_half(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(1)) == 0
 
 
-def pack(hashes: np.ndarray, owners: np.ndarray, ranges: int, *labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+def about_sets(ids: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The id, size and parity sketch of each set."""
+    about = np.zeros(len(ids), ABOUT)
+    about["id"], about["size"] = ids, np.bincount(owner, minlength=len(ids))
+    bits = _mix(hashes, 0xA0761D6478BD642F) % np.uint64(64 * SKETCH)
+    np.bitwise_xor.at(about["sketch"], (owner, (bits >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bits & np.uint64(63)))
+    return about
+
+
+def may_be_similar(about: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sketches of the sets at places ``a`` and ``b`` leave room for similarity."""
+    out = np.ones(len(b), bool)
+    for at in range(0, len(b), 1 << 16):
+        left, right = about[a[at : at + (1 << 16)]], about[b[at : at + (1 << 16)]]
+        differ = np.bitwise_count(left["sketch"] ^ right["sketch"]).sum(1, dtype=np.int64)
+        out[at : at + (1 << 16)] = (100 + SIMILAR) * differ <= (100 - SIMILAR) * (left["size"] + right["size"])
+    return out
+
+
+def pack(hashes: np.ndarray, owners: np.ndarray, ranges: int, *labels: np.ndarray,
+         about: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
     """Rows (range, hashes, owners, labels) for entries with a hash and an owner
     (a 64-bit number). The low half of a hash picks the range, the high half is
-    sent; an accidental match costs a comparison, never a result."""
+    sent; an accidental match costs a comparison, never a result. ``about`` has
+    each entry's place in a table, whose rows are sent once per range."""
     target = ((hashes & np.uint64(0xFFFFFFFF)) >> np.uint64(1)) % np.uint64(ranges)
     order = np.argsort(target, kind="stable")
     cuts = np.searchsorted(target[order], np.arange(ranges + 1))
     high = (hashes >> np.uint64(32)).astype(np.uint32)[order]
     columns = [high, owners[order], *(x[order] for x in labels)]
     rows = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(rows, pa.int32()), *(pa.array([c[cuts[i] : cuts[i + 1]].tobytes() for i in rows], pa.binary()) for c in columns)],
-        ["range", "hashes", "owners", *(f"label{i}" for i in range(len(labels)))])
+    packed = [[c[cuts[i] : cuts[i + 1]].tobytes() for i in rows] for c in columns]
+    names = ["range", "hashes", "owners", *(f"label{i}" for i in range(len(labels)))]
+    if about:
+        places, sets = about[0][order], about[1]
+        packed.append([sets[np.unique(places[cuts[i] : cuts[i + 1]])].tobytes() for i in rows])
+        names.append("about")
+    yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), *(pa.array(c, pa.binary()) for c in packed)], names)
 
 
 def unpack(table: pa.Table, column: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+    """The packed values of all rows, one after the other."""
+    parts = []
+    for chunk in table.column(column).chunks:
+        _, offsets, data = chunk.cast(pa.large_binary()).buffers()
+        ends = np.frombuffer(offsets, np.int64)[chunk.offset : chunk.offset + len(chunk) + 1]
+        parts.append(np.frombuffer(data[ends[0] : ends[-1]], kind))
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """The batches in slices of about ``CHUNK`` characters, with their texts (null: empty)."""
-    for batch in batches:
+    for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
         texts = [t or "" for t in batch.column("text").to_pylist()]
         for first, end in in_chunks(texts, CHUNK):
             yield batch.slice(first, end - first), texts[first:end]
@@ -162,18 +202,26 @@ def shared_shingles(docs: DataFrame, ranges: int, half: bool) -> DataFrame:
             yield from pack(hashes[new], names[new], ranges)
 
     def count(table: pa.Table) -> pa.Table:
-        hashes, names = unpack(table, "hashes", np.uint32), unpack(table, "owners", np.uint64)
-        order = np.lexsort((names, hashes))
-        hashes, names = hashes[order], names[order]
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (names[1:] != names[:-1])
-        hashes, names = hashes[new], names[new]
-        same = hashes[1:] == hashes[:-1]
-        shared = np.zeros(len(hashes), bool)
-        shared[1:] |= same
-        shared[:-1] |= same
-        found, times = np.unique(names[shared], return_counts=True)
-        return pa.table({"set_id": found.view(np.int64), "shared": times})
+        every_hash, every_name = unpack(table, "hashes", np.uint32), unpack(table, "owners", np.uint64)
+        slices = len(every_hash) // SORTED + 1
+        part = (every_hash.astype(np.uint64) * np.uint64(slices) >> np.uint64(32)).astype(np.uint16)
+        found, times = [], []
+        for i in range(slices):  # equal hashes are in one slice; sorting slices takes little memory
+            hashes, names = every_hash[part == i], every_name[part == i]
+            order = np.lexsort((names, hashes))
+            hashes, names = hashes[order], names[order]
+            new = np.ones(len(hashes), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (names[1:] != names[:-1])
+            hashes, names = hashes[new], names[new]
+            same = hashes[1:] == hashes[:-1]
+            shared = np.zeros(len(hashes), bool)
+            shared[1:] |= same
+            shared[:-1] |= same
+            for values, out in zip(np.unique(names[shared], return_counts=True), (found, times), strict=True):
+                out.append(values)
+        sets, place = np.unique(np.concatenate(found), return_inverse=True)
+        total = np.bincount(place, np.concatenate(times), len(sets)).astype(np.int64)
+        return pa.table({"set_id": sets.view(np.int64), "shared": total})
 
     packed = docs.mapInArrow(spread, "range int, hashes binary, owners binary")
     counts = packed.groupBy("range").applyInArrow(count, "set_id bigint, shared bigint")
@@ -246,9 +294,11 @@ def candidates(sets: DataFrame, ranges: int, every: bool) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in texts_of(batches):
-            holder, values, least, ahead = signatures(*shingle_sets(texts), len(texts))
-            ids, labels = (batch.column(c).to_numpy(zero_copy_only=False)[holder] for c in ("doc_id", "component"))
-            yield from pack(values, ids, ranges, labels, 2 * least + ahead)
+            owner, hashes = shingle_sets(texts)
+            holder, values, least, ahead = signatures(owner, hashes, len(texts))
+            ids, labels = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "component"))
+            yield from pack(values, ids[holder], ranges, labels[holder], 2 * least + ahead,
+                            about=(holder, about_sets(ids, owner, hashes)))
 
     def pair(table: pa.Table) -> pa.Table:
         kinds = {"hashes": np.uint32, "owners": np.int64, "label0": np.int64, "label1": np.int64}
@@ -256,25 +306,30 @@ def candidates(sets: DataFrame, ranges: int, every: bool) -> DataFrame:
         order = np.lexsort((columns[1], columns[0]))
         hashes, ids, labels, least = (c[order] for c in columns)
         least, ahead = least // 2, least % 2 == 1  # two sets of one band meet in their own band only
+        about = unpack(table, "about", ABOUT)
+        about = about[np.argsort(about["id"], kind="stable")]
+        places = np.searchsorted(about["id"], ids)
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
         size = np.diff(np.append(first, len(hashes)))
         if every:
             mixed = np.minimum.reduceat(labels, first) != np.maximum.reduceat(labels, first)
             found = []
             for start, n in zip(first[mixed], size[mixed], strict=True):
-                own, own_labels, own_least, own_ahead = (x[start : start + n] for x in (ids, labels, least, ahead))
+                own, own_labels, own_least, own_ahead, own_places = (
+                    x[start : start + n] for x in (ids, labels, least, ahead, places))
                 for i in range(n - 1):  # in rows, so that a large group never stands in memory as pairs
-                    other = own[i + 1 :][(own_labels[i + 1 :] != own_labels[i]) & ~(own_ahead[i + 1 :] & own_ahead[i])]
+                    others = i + 1 + np.flatnonzero((own_labels[i + 1 :] != own_labels[i]) & ~(own_ahead[i + 1 :] & own_ahead[i]))
+                    other = own[others[may_be_similar(about, np.full(len(others), own_places[i]), own_places[others])]]
                     found.append(np.stack([np.full(len(other), own[i]), other, np.full(len(other), own_least[i])], 1))
             pairs = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
         else:
             at = np.repeat(first, size), np.repeat(first + size - 1, size)
-            pairs = np.concatenate([np.stack([ids, ids[x], least], 1)[(labels != labels[x]) & ~(ahead & ahead[x])]
-                                    for x in at])
+            pairs = np.concatenate([np.stack([ids, ids[x], least], 1)[
+                (labels != labels[x]) & ~(ahead & ahead[x]) & may_be_similar(about, places, places[x])] for x in at])
         pairs, hits = np.unique(pairs, axis=0, return_counts=True)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "least": pairs[:, 2], "hits": hits})
 
-    packed = sets.mapInArrow(sign, "range int, hashes binary, owners binary, label0 binary, label1 binary")
+    packed = sets.mapInArrow(sign, "range int, hashes binary, owners binary, label0 binary, label1 binary, about binary")
     pairs = packed.groupBy("range").applyInArrow(pair, "a bigint, b bigint, least bigint, hits bigint")
     return pairs.groupBy("a", "b").agg(F.sum("hits").alias("hits"), F.min("least").alias("least")).where("hits >= least")
 
