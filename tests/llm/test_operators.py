@@ -160,6 +160,9 @@ def test_pieces_match_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     assert [r["ids"] for r in rows] == [library.encode(t or "") for t in texts]
     assert [r["back"] for r in rows] == [t or "" for t in texts]
+    both = table(spark, texts).select("doc_id", pieces.encode_restorably(spark, path, F.col("text")).alias("coded"))
+    coded = [r["coded"] for r in both.orderBy("doc_id").collect()]
+    assert [c["piece_ids"] for c in coded] == [r["ids"] for r in rows] and all(c["restored"] for c in coded)
 
 
 @pytest.mark.parametrize("count", [1, 7, 24])
