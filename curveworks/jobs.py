@@ -415,7 +415,7 @@ def raw_snapshot_sink(spark: SparkSession, root: str, dest: str | None = None, n
     rows = pg.ingest_pages(pg.first_tables(pages))
     runs = pages.groupBy("run_id").agg(F.min("captured_at").alias("first_capture"))
     versions = ssink.assign_snapshot_versions(runs, snapshot_manifest(spark, root), name)
-    ssink.write_raw_snapshots(spark, rows, versions, dest)
+    ssink.write_raw_snapshots(spark, rows, versions, dest, name)
     return ssink.read_raw_snapshots(spark, dest)
 
 

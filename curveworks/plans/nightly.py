@@ -5,7 +5,8 @@ written as the next snapshot version; the rows are shaped into R's daily
 curve (the same shaping the backfill uses, keyed by run instead of file),
 published as R's daily report, and the combined history is rebuilt from
 the stored reports with R's report in place. A run that yields no rows or
-repeats a quote key publishes nothing.
+repeats a quote key publishes nothing. A repeated refresh adds further
+versions of the archive and the snapshot, and replaces the report.
 """
 
 from __future__ import annotations
@@ -72,9 +73,11 @@ def nightly_refresh(spark: SparkSession, root: str, dest: str, run_id=None, name
             return curve.drop("report_date").limit(0)
         ssink.archive_pages(spark, pages, f"{dest}/archive")
         runs = pages.groupBy("run_id").agg(F.min("captured_at").alias("first_capture"))
-        manifest = snapshot_manifest(read_table(spark, root, "snapshot_files"))
-        versions = ssink.assign_snapshot_versions(runs, manifest, name)
-        ssink.write_raw_snapshots(spark, rows, versions, f"{dest}/outputs_csv")
+        snapshots = f"{dest}/outputs_csv"
+        known = [x.select(*ssink.SNAPSHOT_KEY) for x in (
+            snapshot_manifest(read_table(spark, root, "snapshot_files")), ssink.written_versions(spark, snapshots))]
+        versions = ssink.assign_snapshot_versions(runs, known[0].unionByName(known[1]), name)
+        ssink.write_raw_snapshots(spark, rows, versions, snapshots, name)
         report_date = curve.where(F.col("pos") == 0).select("report_date").collect()[0]["report_date"]
         data = curve.select(F.lit(name).alias("name"), "report_date", F.col("run_id").alias("file_id"),
                             "pos", *[snake_name(h) for h in template])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from curveworks import jobs
 from curveworks.plans import nightly, publish
+from curveworks.sinks.snapshots import written_versions
 from curveworks.sources.tables import read_table
 
 
@@ -29,6 +30,14 @@ def test_nightly_refresh_publishes_everything(spark, sf0001, scratch):
     assert history.where(F.col("report_id") == f"Combined Output {report_date}").count() > 0
 
 
+def test_nightly_refresh_can_be_repeated(spark, sf0001, scratch):
+    first = nightly.nightly_refresh(spark, sf0001, scratch).collect()
+    assert nightly.nightly_refresh(spark, sf0001, scratch).collect() == first
+    versions = [r["version"] for r in written_versions(spark, os.path.join(scratch, "outputs_csv")).collect()]
+    assert len(versions) == 2 and max(versions) == min(versions) + 1
+    assert spark.read.parquet(os.path.join(scratch, "reports", "Data_Vertical")).count() == len(first)
+
+
 def test_publish_runs_write_rejects(spark, sf001, scratch):
     published = publish.publish_backfill(spark, sf001, os.path.join(scratch, "daily"))
     assert sorted(published.collect()) == sorted(jobs.backfill(spark, sf001).collect())

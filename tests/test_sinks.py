@@ -76,3 +76,19 @@ def test_raw_snapshot_round_trip(spark, sf0001, scratch):
     assert sorted(back.select(*cols).collect()) == sorted(rows.select(*cols).collect())
     with pytest.raises(FileExistsError):
         jobs.raw_snapshot_sink(spark, sf0001, dest=scratch)
+
+
+def test_snapshot_files_hold_only_raw_columns(spark, sf0001, scratch):
+    jobs.raw_snapshot_sink(spark, sf0001, dest=scratch)
+    files = [os.path.join(at, f) for at, _, names in os.walk(scratch) for f in names if f.endswith(".csv")]
+    for path in files:
+        with open(path, encoding="utf-8") as fh:
+            assert fh.readline().rstrip("\n").split(",") == list(ssink.RAW_HEADERS)
+    assert len(files) == jobs.ingest_pages(spark, sf0001).select("run_id").distinct().count()
+
+
+def test_two_names_share_a_snapshot_date(spark, sf0001, scratch):
+    first = jobs.raw_snapshot_sink(spark, sf0001, dest=scratch).count()
+    both = jobs.raw_snapshot_sink(spark, sf0001, dest=scratch, name="Desk: 2/3")
+    assert {r["name"]: r["count"] for r in both.groupBy("name").count().collect()} == {
+        jobs.SNAPSHOT_NAME: first, "Desk: 2/3": first}
