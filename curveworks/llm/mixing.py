@@ -9,7 +9,9 @@ gradient, with one pass over the documents' few numbers for each step.
 
 from __future__ import annotations
 
+import json
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from curveworks.llm.common import read_table, staged
 
 #: Share of the tokens that each domain is to have.
 TARGETS = {"good": 0.92, "poor": 0.06, "toxic": 0.02}
-#: Labelled documents that the classifier learns from (about; chosen by hash), and its features.
-SAMPLE, BUCKETS = 6000, 1 << 14
+#: Labelled documents that the classifier learns from (about; chosen by hash), and the slots its features are looked up in.
+SAMPLE, SLOTS = 6000, 1 << 14
 #: A feature counts if it is at least this many times as common (or as rare) in a domain as outside,
 #: by this many standard errors. So the many words that differ a little don't drown the few that tell.
 TELLING, CLEAR = 2.0, 4.0
@@ -27,11 +29,24 @@ TELLING, CLEAR = 2.0, 4.0
 STEPS, CLOSE = 60, 1e-4
 
 
+class Model(NamedTuple):
+    """What tells the domains apart: the log odds of each domain, and the telling
+    features with a weight per domain, in the slots that ``slot`` gives them."""
+
+    priors: list[float]
+    features: list[list[str] | None]
+    weights: list[list[list[float]] | None]
+
+
 def features(text: Column) -> Column:
-    """The buckets of a text's distinct features: its words in lower case, and the runs of other characters."""
+    """A text's distinct features: its words in lower case, and the runs of other characters."""
     small = F.lower(F.coalesce(text, F.lit("")))
-    found = F.array_distinct(F.concat(F.split(small, r"[^\p{L}]+"), F.split(small, r"[\p{L}\s]+")))
-    return F.array_distinct(F.transform(found, lambda x: F.pmod(F.xxhash64(x), F.lit(BUCKETS)).cast("int")))
+    return F.array_distinct(F.concat(F.split(small, r"[^\p{L}]+"), F.split(small, r"[\p{L}\s]+")))
+
+
+def slot(feature: Column) -> Column:
+    """Where a feature is looked up. Features that share a slot are still told apart."""
+    return F.pmod(F.xxhash64(feature), F.lit(SLOTS)).cast("int")
 
 
 def label_domain() -> Column:
@@ -40,52 +55,72 @@ def label_domain() -> Column:
         F.col("quality") == 1, "good").otherwise("poor")
 
 
-def constant(values: list[float]) -> Column:
-    """An array of numbers as a single constant."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+def constant(values: list, kind: str) -> Column:
+    """A nested list as a single constant of the type ``kind``."""
+    return F.from_json(F.lit(json.dumps(values)), kind, {"mode": "FAILFAST"})
 
 
-def learn(docs: DataFrame, labels: DataFrame, domains: list[str], most: int = SAMPLE) -> dict[str, tuple[float, list[float]]]:
-    """For each domain its log odds and a weight per feature, from the columns
-    ``doc_id`` and ``domain`` of ``labels``. A document labelled more than once
-    counts with its last domain in alphabetical order."""
+def weight(inside: Column, own: int, outside: Column, rest: int) -> Column:
+    """The weight of a feature that ``inside`` of a domain's ``own`` documents and
+    ``outside`` of the ``rest`` have; 0 if it doesn't tell.
+
+    The standard errors come from the likelihood ratio, which also holds for
+    rare features: a word seen once or twice tells nothing.
+    """
+    if not own or not rest:
+        return F.lit(0.0)
+    ratio = (inside + 0.5) / (own + 1) / ((outside + 0.5) / (rest + 1))
+    having, lacking = inside + outside, own + rest - inside - outside
+    surprise = sum(F.when(seen > 0, seen * F.log(seen * (own + rest) / (among * size))).otherwise(0.0) for seen, among, size in (
+        (inside, having, own), (outside, having, rest), (own - inside, lacking, own), (rest - outside, lacking, rest)))
+    tells = (F.greatest(ratio, 1 / ratio) >= TELLING) & (2 * surprise > CLEAR ** 2)
+    return F.when(tells, F.round(F.log(ratio), 4)).otherwise(0.0)
+
+
+def learn(docs: DataFrame, labels: DataFrame, domains: list[str], most: int = SAMPLE) -> Model:
+    """The model of ``domains``, from the columns ``doc_id`` and ``domain`` of
+    ``labels``. A document labelled more than once counts with its last domain
+    in alphabetical order."""
     known = labels.where(F.col("domain").isin(domains)).groupBy("doc_id").agg(F.max("domain").alias("domain"))
     share = most / max(1, known.count())
     # The sample's bound makes it safe to broadcast.
     sample = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003))
-    rows = staged(docs.join(sample, "doc_id").select("domain", features(F.col("text")).alias("buckets")), "labelled-features")
+    rows = staged(docs.join(sample, "doc_id").select("domain", features(F.col("text")).alias("features")), "labelled-features")
     sizes = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
     total = sum(sizes.values())
-    counts = rows.select("domain", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
-        *[F.count(F.when(F.col("domain") == d, 1)).alias(d) for d in domains]).collect()  # a row per bucket
-    model = {}
-    for domain in domains:
-        own = sizes.get(domain, 0)
-        rest = total - own
-        weights = [0.0] * BUCKETS
-        for row in counts if own and rest else ():
-            inside, outside = row[domain], sum(row[d] for d in domains) - row[domain]
-            a, b = (inside + 0.5) / (own + 1), (outside + 0.5) / (rest + 1)
-            mean = (inside + outside + 1) / (total + 2)
-            if max(a / b, b / a) >= TELLING and abs(a - b) > CLEAR * math.sqrt(mean * (1 - mean) * (1 / own + 1 / rest)):
-                weights[row["bucket"]] = round(math.log(a / b), 4)
-        model[domain] = (math.log((own + 0.5) / (rest + 0.5)), weights)
+    own = [sizes.get(d, 0) for d in domains]
+    counts = rows.select("domain", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count("*").alias("n"), *[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)])
+    weights = F.array(*[weight(F.col(f"n{i}"), n, F.col("n") - F.col(f"n{i}"), total - n) for i, n in enumerate(own)])
+    telling = counts.select("feature", slot(F.col("feature")).alias("slot"), weights.alias("weights")).where(
+        F.exists("weights", lambda w: w != 0))
+    model = Model([math.log((n + 0.5) / (total - n + 0.5)) for n in own], [None] * SLOTS, [None] * SLOTS)
+    for row in telling.collect():
+        for part, value in ((model.features, row["feature"]), (model.weights, row["weights"])):
+            part[row["slot"]] = [*(part[row["slot"]] or []), value]
     return model
 
 
-def memberships(text: Column, model: dict[str, tuple[float, list[float]]]) -> Column:
+def memberships(text: Column, model: Model) -> Column:
     """The probability of each domain for a text, in the model's order; they add up to 1."""
-    def odds(buckets: Column) -> Column:
-        return F.array(*[F.aggregate(buckets, F.lit(prior), adder(constant(weights))) for prior, weights in model.values()])
+    known, weights = constant(model.features, "array<array<string>>"), constant(model.weights, "array<array<array<double>>>")
+
+    def weights_of(feature: Column) -> Column:
+        place = F.array_position(F.get(known, slot(feature)), feature) - 1
+        return F.get(F.get(weights, slot(feature)), place.cast("int"))
+
+    def odds(found: Column) -> Column:
+        return F.array(*[F.aggregate(found, F.lit(prior), adder(i)) for i, prior in enumerate(model.priors)])
 
-    def adder(weights: Column):
-        return lambda total, bucket: total + F.get(weights, bucket)
+    def adder(domain: int):
+        return lambda total, feature: total + feature[domain]
 
     def shares(scores: Column) -> Column:
         return once(F.transform(scores, lambda s: F.exp(s - F.array_max(scores))), lambda parts: once(
             F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(parts, lambda p: p / total)))
 
-    return once(features(text), lambda buckets: once(odds(buckets), shares))
+    telling = F.filter(features(text), lambda feature: F.array_contains(F.get(known, slot(feature)), feature))
+    return once(F.transform(telling, weights_of), lambda found: once(odds(found), shares))
 
 
 def once(value: Column, use) -> Column:

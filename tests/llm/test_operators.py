@@ -1,5 +1,6 @@
 """The corpus operators on small made-up rows, against brute force, libraries and round trips."""
 
+import itertools
 import os
 import random
 import re
@@ -138,6 +139,16 @@ def test_mixing_meets_targets(spark):
     assert (even.rate == 1).all()
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    # made-up texts, toxic by one word
+    texts = [prose(i, 50) + (" nasty" if i % 4 == 0 else "") for i in range(400)]
+    labels = spark.createDataFrame([(i, "toxic" if i % 4 == 0 else "good") for i in range(400)], "doc_id long, domain string")
+    clean = " ".join(map("".join, itertools.product("abcdefghijklmnopqr", repeat=4)))
+    rows = mixing.mixed(table(spark, [*texts, clean, clean + " nasty"]), labels, {"good": 0.9, "toxic": 0.1}).collect()
+    toxic = {r["doc_id"] for r in rows if r["shares"][1] > 0.5}
+    assert toxic == {*range(0, 400, 4), 401}
+
+
 def test_token_counts_use_the_cache(spark):
     from tokenizers import Tokenizer
 
