@@ -2,7 +2,8 @@
 
 Paragraphs give points for their length and commas to the elements around
 them; links take points away. The element with the most points is the
-article. Menus, adverts, forms and the like are left out beforehand.
+article. Menus, adverts, forms and the like are left out beforehand, unless
+the article itself stands in one, as in a form around the whole page.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ OTHER = frozenset("ad ads advert adverts advertisement advertising banner sponso
                   "complementary contentinfo search dialog toolbar login signup".split())
 #: ... unless one of these stands beside them.
 OWN = frozenset("article content main body entry post story text".split())
+#: Characters that make a paragraph. With less text outside, an article is looked for in what was left out.
+PARAGRAPH = 80
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr td th".split())
@@ -46,11 +49,15 @@ class Page(HTMLParser):
 
     ``tags``, ``parents`` and ``ends`` describe element i: its name, its
     parent, and the first element after it that is not within it. ``blocks``
-    are (element, parts, characters within links).
+    are (element, parts, characters within links). ``doubtful`` has the forms
+    and the elements left out for their class, id or role, each with its
+    characters outside links and whether an article or main heading is in it;
+    those in ``kept`` are not left out.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, kept: frozenset = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.kept, self.doubtful, self.doubted, self.silent, self.leads = kept, {}, 0, 0, False
         self.tags, self.parents, self.ends, self.open = ["#page"], [0], [0], [0]
         self.blocks: list[list] = []
         self.fresh, self.hidden, self.links, self.articles = True, 0, 0, 0
@@ -61,14 +68,25 @@ class Page(HTMLParser):
 
     def other(self, tag: str, attributes: list) -> bool:
         """Whether an element is no part of an article."""
-        if tag in LEFT_OUT or tag == "header" and not self.articles:
+        return self.never(tag, attributes) or len(self.tags) not in self.kept and self.unlikely(tag, attributes)
+
+    def never(self, tag: str, attributes: list) -> bool:
+        """Whether an element can't hold an article, by its name or because it isn't shown."""
+        if tag in LEFT_OUT and tag != "form" or tag == "header" and not self.articles:
             return True
         if not attributes or tag in ("html", "body", "article", "main"):
             return False
         found = dict(attributes)
-        if "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in (
-                found.get("style") or "").replace(" ", "").lower():
+        return "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in (
+            found.get("style") or "").replace(" ", "").lower()
+
+    def unlikely(self, tag: str, attributes: list) -> bool:
+        """Whether an element is a form or marked as no part of an article."""
+        if tag == "form":
             return True
+        if not attributes or tag in ("html", "body", "article", "main"):
+            return False
+        found = dict(attributes)
         words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(
             found.get(k) or "" for k in ("class", "id", "role"))).lower()))
         return bool(words & OTHER) and not words & OWN
@@ -84,6 +102,17 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         left_out = bool(self.hidden) or self.other(tag, attributes)
+        if left_out and not self.silent:
+            if self.never(tag, attributes):
+                self.silent = len(self.open)
+            elif not self.hidden:
+                self.doubted = len(self.tags)
+                self.doubtful[self.doubted] = [0, False]
+        if tag in ("article", "main", "h1") and not self.silent:
+            if left_out:
+                self.doubtful[self.doubted][1] = True
+            else:
+                self.leads = True
         self.open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(self.open[-2])
@@ -119,8 +148,12 @@ class Page(HTMLParser):
             self.articles -= self.tags[element] in ("article", "main")
         self.hidden = max(0, self.hidden - len(self.open[depth:]))
         del self.open[depth:]
+        if depth <= self.silent:
+            self.silent = 0
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not self.silent and not self.links:
+            self.doubtful[self.doubted][0] += len(data.strip())
         if self.hidden or self.fresh and data.isspace():
             return
         if self.fresh:
@@ -132,9 +165,23 @@ class Page(HTMLParser):
             self.blocks[-1][2] += len(data.strip())
 
 
+def whole_page(html: str) -> Page:
+    """The page, with a doubtful element kept if it holds most of the text and
+    the rest has no paragraph, or no article or main heading while it has one."""
+    page = Page(html)
+    while page.doubtful:
+        element, (size, leads) = max(page.doubtful.items(), key=lambda item: item[1][0])
+        outside = [len("".join(parts).strip()) - linked for _, parts, linked in page.blocks]
+        most = size > PARAGRAPH and 2 * size > sum(outside) + sum(n for n, _ in page.doubtful.values())
+        if not most or max(outside, default=0) > PARAGRAPH and (page.leads or not leads):
+            break
+        page = Page(html, page.kept | {element})
+    return page
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, with an empty line between two."""
-    page = Page(html)
+    page = whole_page(html)
     blocks = [(holder, SPACE.sub(" ", "".join(parts)).strip(), linked) for holder, parts, linked in page.blocks]
     blocks = [b for b in blocks if b[1]]
     points: dict[int, float] = {}

@@ -198,3 +198,16 @@ def test_main_text(spark):
     assert main_text(page) == want
     rows = spark.createDataFrame([(0, page), (1, None), (2, ""), (3, "plain words"), (4, "<p>" * 5000 + "x")], "i int, html string")
     assert [r[1] for r in sorted(rows.select("i", extract_main_text(F.col("html"))).collect())] == [want, "", "", "plain words", "x"]
+
+
+def test_main_text_within_forms_and_marked_wrappers():
+    # made-up pages
+    body = "Some text, with commas, that is long enough to count as a paragraph of its own, and a little more."
+    inner = f"""<div class="sidebar"><p>{body}</p></div><div><h1>Title</h1><p>{body}</p><p>{body}</p></div>
+      <div class="comments"><p>{body * 9}</p></div><select><option>one</select><button>Send</button>"""
+    want = f"Title\n\n{body}\n\n{body}"
+    for opening, closing in (("<form action=x>", "</form>"), ('<div class="container has-sidebar">', "</div>"),
+                             ('<form><div class="container has-sidebar">', "</div></form>")):
+        assert main_text(f"<body>{opening}{inner}{closing}</body>") == want
+        assert main_text(f"<body><div><p>{body}</p></div>{opening}{inner}{closing}</body>").endswith(want)
+    assert main_text(f"<body>{inner}</body>") == want
