@@ -46,10 +46,10 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text as piece ids."""
+    """Encode every text as piece ids, and tell whether they decode to the text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    ids = pieces.encode_pieces(spark, model, F.col("text"))
-    return docs.select("doc_id", "lang", "source", ids.alias("piece_ids"))
+    coded = docs.select("doc_id", "lang", "source", pieces.encode_restorably(spark, model, F.col("text")).alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.piece_ids", "coded.restored")
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from curveworks.llm import archives, fingerprints, host_rules, languages, mixing, pieces, shards, similar_sets, token_counts
 from curveworks.llm.main_text import extract_main_text, main_text
 from curveworks.session import scratch_path
@@ -176,6 +177,11 @@ def test_pieces_match_the_library(spark):
     assert [c["piece_ids"] for c in coded] == [r["ids"] for r in rows] and all(c["restored"] for c in coded)
 
 
+def test_encoded_corpus_tells_whether_texts_are_restored(spark):
+    rows = corpus_pipeline.encode_text(spark, table(spark, ODD, lang="en", source="web"), "").collect()
+    assert len(rows) == len(ODD) and all(r["restored"] for r in rows)
+
+
 @pytest.mark.parametrize("count", [1, 7, 24])
 def test_shards_move_keys_only_into_the_new_one(spark, count):
     keys = spark.range(3000).select("id", shards.shard_of(F.col("id"), count).alias("shard"),
