@@ -91,10 +91,11 @@ def test_curve_changes_against_brute_force(spark):
     from curveworks.operators.changes import curve_changes
 
     # Made-up history rows: (report_id, pos, collected_date, month_rank, wti, brent)
-    rows = [("a", 0, "2024-03-04", 202404, 80.0, 70.0), ("a", 1, "2024-03-04", 202405, 81.0, None),
-            ("b", 0, "2024-03-05", 202404, 80.5, 70.0), ("b", 1, "2024-03-05", 202405, None, 71.0),
-            ("c", 0, "2024-03-06", 202404, 79.0, 69.5), ("c", 1, "2024-03-06", None, 90.0, 90.0),
-            ("c", 2, "2024-03-06", 202405, 82.0, 71.5)]
+    first, second, third = (f"Desk 2024-03-0{i}" for i in (4, 5, 6))
+    rows = [(first, 0, "2024-03-04", 202404, 80.0, 70.0), (first, 1, "2024-03-04", 202405, 81.0, None),
+            (second, 0, "2024-03-05", 202404, 80.5, 70.0), (second, 1, "2024-03-05", 202405, None, 71.0),
+            (third, 0, "2024-03-06", 202404, 79.0, 69.5), (third, 1, "2024-03-06", None, 90.0, 90.0),
+            (third, 2, "2024-03-06", 202405, 82.0, 71.5)]
     cols = ["brent", "gasoline_rbob", "nyh_ulsd_heating_oil", "usgc_hsfo_bbl", "usgc_ulsd", "wti"]
     data = [(r, p, d, m) + tuple({"wti": w, "brent": b}.get(c) for c in cols) for r, p, d, m, w, b in rows]
     history = spark.createDataFrame(
