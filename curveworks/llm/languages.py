@@ -27,10 +27,15 @@ BUCKETS = 1 << 17
 #: Labelled documents per language that the model is fitted on (about; chosen by hash).
 SAMPLE = 300
 #: Characters that are labelled at once, and words whose features stay known.
-CHUNK, KNOWN = 8_000_000, 300_000
+CHUNK, KNOWN = 1_000_000, 300_000
 UNKNOWN = "und"
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text: runs of letters and numerals that hold a letter."""
+    return [w for w in WORD.findall(text) if not w.isnumeric() or any(map(str.isalpha, w))]
+
+
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Features of each word as pairs (number of the word, bucket): all n-grams
     of two and three letters, with marks at the word's ends, those of four that
@@ -146,7 +151,7 @@ def fit(texts: list[tuple[str, str]], epochs: int = 3, seed: int = 0) -> Model:
     languages = sorted({language for _, language in texts})
     size = len(languages)
     chance = np.random.default_rng(seed)
-    split = [(WORD.findall(text.lower()), languages.index(language)) for text, language in texts]
+    split = [(words_of(text.lower()), languages.index(language)) for text, language in texts]
     params = [np.zeros((BUCKETS, size)), np.zeros((size, size))]
     slopes = [np.zeros_like(p) for p in params]
     for _ in range(epochs):
@@ -198,7 +203,7 @@ def predict(spark: SparkSession, model: Model | None, text: Column) -> Column:
         model, values = shared.value, texts.fillna("").tolist()
         names, scores = [UNKNOWN] * len(values), np.zeros(len(values))
         for first, end in in_chunks(values, CHUNK) if model else ():
-            words = [WORD.findall(t.lower()) for t in values[first:end]]
+            words = [words_of(t.lower()) for t in values[first:end]]
             rows = [i for i, ws in enumerate(words) if ws]
             if rows:
                 sizes = np.array([len(words[i]) for i in rows])
@@ -218,7 +223,7 @@ def word_languages(spark: SparkSession, model: Model, text: Column) -> Column:
     def label(texts: pd.Series) -> pd.Series:
         model, out = shared.value, []
         for text in texts.fillna(""):
-            words = WORD.findall(text)
+            words = words_of(text)
             likely = model.label([[w.lower() for w in words]]) if words else np.zeros((0, 1))
             out.append([{"word": w, "language": model.languages[int(p.argmax())], "probability": float(p.max())}
                         for w, p in zip(words, likely, strict=True)])

@@ -27,8 +27,11 @@ OTHER = frozenset("ad ads advert adverts advertisement advertising banner sponso
                   "rail widget menu nav navbar navigation breadcrumb breadcrumbs pagination pager footer header masthead "
                   "comment comments commentlist disqus respond replies reply share sharing social related recommended "
                   "complementary contentinfo search dialog toolbar login signup".split())
-#: ... unless one of these stands beside them.
+#: ... unless one of these stands beside them ...
 OWN = frozenset("article content main body entry post story text".split())
+#: ... and the name doesn't end in one of these, as post-comments does.
+AFTER = frozenset("comment comments commentlist disqus respond replies footer share sharing social related recommended "
+                  "newsletter subscribe sidebar nav navigation pagination".split())
 #: Characters that make a paragraph. With less text outside, an article is looked for in what was left out.
 PARAGRAPH = 80
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,8 +50,9 @@ SPACE = re.compile(r"\s+")
 class Page(HTMLParser):
     """The page's elements in order, and its text in blocks.
 
-    ``tags``, ``parents`` and ``ends`` describe element i: its name, its
-    parent, and the first element after it that is not within it. ``blocks``
+    ``tags``, ``parents``, ``ends`` and ``kinds`` describe element i: its name,
+    its parent, the first element after it that is not within it, and its
+    class. ``blocks``
     are (element, parts, characters within links). ``doubtful`` has the forms
     and the elements left out for their class, id or role, each with its
     characters outside links and whether an article or main heading is in it;
@@ -58,7 +62,7 @@ class Page(HTMLParser):
     def __init__(self, html: str, kept: frozenset = frozenset()):
         super().__init__(convert_charrefs=True)
         self.kept, self.doubtful, self.doubted, self.silent, self.leads = kept, {}, 0, 0, False
-        self.tags, self.parents, self.ends, self.open = ["#page"], [0], [0], [0]
+        self.tags, self.parents, self.ends, self.kinds, self.open = ["#page"], [0], [0], [""], [0]
         self.blocks: list[list] = []
         self.fresh, self.hidden, self.links, self.articles = True, 0, 0, 0
         self.feed(html)
@@ -87,9 +91,10 @@ class Page(HTMLParser):
         if not attributes or tag in ("html", "body", "article", "main"):
             return False
         found = dict(attributes)
-        words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(
-            found.get(k) or "" for k in ("class", "id", "role"))).lower()))
-        return bool(words & OTHER) and not words & OWN
+        names = re.sub(r"([a-z])([A-Z])", r"\1-\2", " ".join(found.get(k) or "" for k in ("class", "id", "role"))).lower().split()
+        parts = [[w for w in re.split(r"[^a-z]+", name) if w] for name in names]
+        words = {w for p in parts for w in p}
+        return bool(words & OTHER) and (not words & OWN or any(p[-1] in AFTER and p[0] in OWN for p in parts if len(p) > 1))
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag not in INLINE:
@@ -117,6 +122,7 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-2])
         self.ends.append(0)
+        self.kinds.append(dict(attributes).get("class") or "" if attributes else "")
         self.hidden += left_out
         self.links += tag == "a"
         self.articles += tag in ("article", "main")
@@ -206,6 +212,10 @@ def main_text(html: str) -> str:
     if best:
         kept |= {e for e, score in scores.items() if e and page.parents[e] == page.parents[best]
                  and score >= max(10, scores.get(best, 0) / 5)}
+        # Further sections of the same kind belong to it, however short, unless links fill them.
+        kept |= {e for e, (size, linked) in sizes.items() if e > min(kept) and page.parents[e] == page.parents[best]
+                 and page.tags[e] == page.tags[best] and page.kinds[e] == page.kinds[best]
+                 and (page.kinds[e] or page.tags[e] == "section") and linked < size / 4}
     spans = [(e, max(page.ends[e], e + 1)) for e in kept]
 
     def belongs(holder: int, text: str, linked: int) -> bool:

@@ -132,7 +132,10 @@ def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     rows = find_secrets(docs, ledger or scratch_path(spark, "secrets-ledger"))
     plain = [r.kind for r in PLAIN_RULES]
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in plain]
-    base = F.filter("secrets", lambda s: s["kind"].isin(plain))
-    return rows.select("doc_id", *counts, F.sha2(joined_spans(base), 256).alias("base_sha256"),
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in plain]
+    return rows.select("doc_id", *counts, F.sha2(joined_spans(of(*plain)), 256).alias("base_sha256"),
                        joined_spans(F.col("secrets")).alias("spans"))

@@ -3,19 +3,22 @@
 Two texts link when the Jaccard similarity of their sets of five-word
 shingles is at least 3/4. Sets are compared within bands of nearly equal size.
 In a band, similar sets differ in at most k shingles. The shingles' domain is
-cut into parts by hash, more than k/2 of them, so in some part the two sets
-differ once at most; that part is cut in three, and of its three pairs of
-thirds one is the same in both. Every pair of thirds gives a signature, so
-similar sets share one, and only sets that share one are compared.
+cut into parts by hash, more than k/3 of them, so in some part the two sets
+differ twice at most; that part is cut in five pieces, of which three are then
+the same in both. Every three pieces of a part give a signature, so similar
+sets share one. As a signature covers about five shingles, sets that merely
+have a passage in common hardly ever share one.
 
 Before that, sets that can't have a partner are put aside: a similar set has
-at least 3/4 of their shingles, so these must occur in other sets too. That
-keeps documents that merely share a common passage out of the join.
+at least 3/4 of their shingles, so these must occur in other sets too.
 
-Many sets just below the threshold share signatures too. So each set brings a
-parity sketch along: one bit per range of hashes, telling whether the set has
-an odd number of shingles there. Where two sketches differ the sets do, so
-sketches that differ too often rule a pair out before it is formed.
+A common signature only tells which sets belong in one family; each task hands
+on one row for each set, however many pairs there are. Parity sketches keep
+families small: one bit per range of hashes tells whether a set has an odd
+number of shingles there, and there are more bits than shingles. Where two sketches differ the sets do, so sketches
+that differ too often rule a pair out. Then each family is compared shingle by
+shingle within a task, a large one in pairs of blocks, and gives only the
+links that join two of its groups.
 
 Signatures and shingles travel packed: one row holds what many documents have
 in one range of hashes.
@@ -23,6 +26,7 @@ in one range of hashes.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,12 +42,18 @@ from curveworks.session import ship_package
 WORDS, SIMILAR = 5, 75
 #: Characters and rows that are worked on at once, packed entries that one group holds, and those sorted at once.
 CHUNK, ROWS, PACK, SORTED = 1_000_000, 2000, 3_000_000, 300_000
+#: Characters of a block of a family, and about how many one task compares at once.
+BLOCK = 3_000_000
+#: Pairs of sets whose sketches are compared at once.
+PAIRS = 500_000
+#: Pieces of a part, and how many of them a signature covers.
+PIECES, COVERED = 5, 3
 #: How often the sets left are searched for shingles that none of the others has.
 PASSES = 2
 
-#: Words of 64 bits in a parity sketch, and what is sent about a set with its signatures.
+#: Words of 64 bits in the parity sketch of a small set, and what is sent about a set with its signatures.
 SKETCH = 8
-ABOUT = np.dtype([("id", np.int64), ("size", np.int64), ("sketch", np.uint64, SKETCH)])
+ABOUT = np.dtype([("id", np.int64), ("size", np.int64)])
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: list[np.ndarray] = []
@@ -106,43 +116,79 @@ def in_sampled_half(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(1)) == 0
 
 
-def about_sets(ids: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The id, size and parity sketch of each set."""
-    about = np.zeros(len(ids), ABOUT)
-    about["id"], about["size"] = ids, np.bincount(owner, minlength=len(ids))
-    bits = _mix(hashes, 0xA0761D6478BD642F) % np.uint64(64 * SKETCH)
-    np.bitwise_xor.at(about["sketch"], (owner, (bits >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bits & np.uint64(63)))
-    return about
-
-
-def may_be_similar(about: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether the sketches of the sets at places ``a`` and ``b`` leave room for similarity."""
-    out = np.ones(len(b), bool)
-    for at in range(0, len(b), 1 << 16):
-        left, right = about[a[at : at + (1 << 16)]], about[b[at : at + (1 << 16)]]
-        differ = np.bitwise_count(left["sketch"] ^ right["sketch"]).sum(1, dtype=np.int64)
-        out[at : at + (1 << 16)] = (100 + SIMILAR) * differ <= (100 - SIMILAR) * (left["size"] + right["size"])
-    return out
-
-
-def pack(hashes: np.ndarray, owners: np.ndarray, ranges: int, *labels: np.ndarray,
-         about: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
-    """Rows (range, hashes, owners, labels) for entries with a hash and an owner
-    (a 64-bit number). The low half of a hash picks the range, the high half is
+def sketch_levels(sizes: np.ndarray) -> np.ndarray:
+    """How often a set's sketch is twice as long as the shortest: it has a bit for each shingle at least."""
+    return np.log2(np.maximum(sizes // (64 * SKETCH), 1)).astype(np.int64) + (sizes >= 64 * SKETCH)
+
+
+def slices(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of several slices, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
+class Sketches:
+    """Sizes and parity sketches of sets. A sketch folds to half its length, so two of different length compare."""
+
+    def __init__(self, sizes: np.ndarray, words: np.ndarray):
+        self.sizes, self.levels = sizes, sketch_levels(sizes)
+        lengths = SKETCH << self.levels
+        starts = np.cumsum(lengths) - lengths
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        table, members = np.zeros((0, 2 * SKETCH << int(self.levels.max(initial=0))), np.uint64), np.zeros(0, np.int64)
+        for level in range(int(self.levels.max(initial=0)), -1, -1):
+            half, own = SKETCH << level, np.flatnonzero(self.levels == level)
+            table = np.concatenate([table[:, :half] ^ table[:, half:], words[slices(starts[own], lengths[own])].reshape(-1, half)])
+            members = np.concatenate([members, own])
+            rows = np.zeros(len(sizes), np.int64)
+            rows[members] = np.arange(len(members))
+            self.tables[level] = rows, table
+
+    def may_be_similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether sizes and sketches of the sets at places ``a`` and ``b`` leave room for similarity."""
+        room = (100 - SIMILAR) * (self.sizes[a] + self.sizes[b]) // (100 + SIMILAR)
+        out = np.abs(self.sizes[a] - self.sizes[b]) <= room
+        levels = np.minimum(self.levels[a], self.levels[b])
+        for level in np.unique(levels[out]):
+            rows, table = self.tables[int(level)]
+            every, step = np.flatnonzero(out & (levels == level)), (1 << 16) >> int(level)
+            for at in range(0, len(every), step):
+                some = every[at : at + step]
+                differ = np.bitwise_count(table[rows[a[some]]] ^ table[rows[b[some]]]).sum(1, dtype=np.int64)
+                out[some] = differ <= room[some]
+        return out
+
+
+def parity_words(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The words of the sets' parity sketches, one set after the other."""
+    lengths = SKETCH << sketch_levels(sizes)
+    starts = np.cumsum(lengths) - lengths
+    bits = (_mix(hashes, 0xA0761D6478BD642F) % (64 * lengths[owner]).astype(np.uint64)).astype(np.int64)
+    words = np.zeros(int(lengths.sum()), np.uint64)
+    np.bitwise_xor.at(words, starts[owner] + (bits >> 6), np.uint64(1) << (bits & 63).astype(np.uint64))
+    return words
+
+
+def pack(hashes: np.ndarray, owners: np.ndarray, ranges: int,
+         about: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
+    """Rows (range, hashes, owners) for entries with a hash and an owner (a
+    64-bit number). The low half of a hash picks the range, the high half is
     sent; an accidental match costs a comparison, never a result. ``about`` has
-    each entry's place in a table, whose rows are sent once per range."""
+    each entry's place in a table of sets, that table, and the sets' parity
+    words; the latter two are sent once per range."""
     target = ((hashes & np.uint64(0xFFFFFFFF)) >> np.uint64(1)) % np.uint64(ranges)
     order = np.argsort(target, kind="stable")
     cuts = np.searchsorted(target[order], np.arange(ranges + 1))
     high = (hashes >> np.uint64(32)).astype(np.uint32)[order]
-    columns = [high, owners[order], *(x[order] for x in labels)]
+    columns = [high, owners[order]]
     rows = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
     packed = [[c[cuts[i] : cuts[i + 1]].tobytes() for i in rows] for c in columns]
-    names = ["range", "hashes", "owners", *(f"label{i}" for i in range(len(labels)))]
+    names = ["range", "hashes", "owners"]
     if about:
-        places, sets = about[0][order], about[1]
-        packed.append([sets[np.unique(places[cuts[i] : cuts[i + 1]])].tobytes() for i in rows])
-        names.append("about")
+        places, sets, words = about[0][order], about[1], about[2]
+        lengths = SKETCH << sketch_levels(sets["size"])
+        starts, own = np.cumsum(lengths) - lengths, [np.unique(places[cuts[i] : cuts[i + 1]]) for i in rows]
+        packed += [[sets[x].tobytes() for x in own], [words[slices(starts[x], lengths[x])].tobytes() for x in own]]
+        names += ["about", "sketches"]
     yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), *(pa.array(c, pa.binary()) for c in packed)], names)
 
 
@@ -242,119 +288,183 @@ def band_edges(most: int) -> np.ndarray:
     return np.array(edges)
 
 
-def signatures(owner: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """The PartEnum signatures of several sets: number of the set, signature,
-    how many signatures a similar set shares with it at least, and whether the
-    set signs for its own band (0) or for the next (1).
+def signatures(owner: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The PartEnum signatures of several sets: number of the set, and signature.
 
-    A part in which two sets are equal gives three common signatures, one in
-    which they differ once gives one. There are more parts than the k/2 + 1
-    needed, so similar sets have many in common. That tells them from sets
-    that agree here and there, and lets a set leave out signatures of two
-    empty thirds, which say little, unless they are too many to spare.
+    A part in which two sets are equal gives ten common signatures, one in
+    which they differ once four, twice one. There are more parts than the
+    k/3 + 1 needed, so similar sets have several in common, and a set can leave
+    out signatures of empty pieces, which say nothing, unless they are too many
+    to spare. A set signs for its own band and for the next.
     """
     sizes = np.bincount(owner, minlength=count)
     edges = band_edges(int(sizes.max(initial=1)) * 2)
+    covers = list(itertools.combinations(range(PIECES), COVERED))
     out = []
     for ahead in (0, 1):
         band = np.searchsorted(edges, sizes, "right") - 1 + ahead
         largest = edges[band + 1] - 1
         # Sets of sizes a, b with a similarity of s differ in at most (a + b)(1 - s)/(1 + s) elements.
         differ = 2 * largest * (100 - SIMILAR) // (100 + SIMILAR)
-        parts = np.where(sizes > 0, differ + 2, 0)
+        parts = np.where((sizes > 0) & (differ > 0), (2 * differ + 4) // 5 + 1, 0)
         begin = np.cumsum(parts) - parts
-        third = _mix(hashes, 0xC4CEB9FE1A85EC53) % (3 * parts[owner]).astype(np.uint64) + (3 * begin[owner]).astype(np.uint64)
-        third = third.astype(np.int64)
-        sums = np.zeros(3 * int(parts.sum()), np.uint64)
-        np.add.at(sums, third, hashes)
-        filled = np.bincount(third, minlength=len(sums)).reshape(-1, 3) > 0
-        sums = sums.reshape(-1, 3)
+        signing = parts[owner] > 0
+        own, values = owner[signing], hashes[signing]
+        piece = (_mix(values, 0xC4CEB9FE1A85EC53) % (PIECES * parts[own]).astype(np.uint64)).astype(np.int64) + PIECES * begin[own]
+        sums = np.zeros(PIECES * int(parts.sum()), np.uint64)
+        np.add.at(sums, piece, values)
+        filled = (np.bincount(piece, minlength=len(sums)) > 0).reshape(-1, PIECES)
+        sums = sums.reshape(-1, PIECES)
         holder = np.repeat(np.arange(count), parts)
         part = np.arange(len(holder)) - begin[holder]
-        pairs = ((0, 1), (0, 2), (1, 2))
-        empty = np.stack([~(filled[:, a] | filled[:, b]) for a, b in pairs], 1)
-        common = 3 * parts - 2 * differ - np.bincount(holder, empty.sum(1), count).astype(np.int64)
-        least = np.maximum(common, 1)
-        wanted = ~empty | (common < 1)[holder][:, None]
-        place = (band[holder] * 1_000_003 + part).astype(np.uint64)
-        for i, (a, b) in enumerate(pairs):
-            value = _mix(_mix(_mix(place * np.uint64(3) + np.uint64(i)) + sums[:, a]) + sums[:, b])
-            own = holder[wanted[:, i]]
-            out.append((own, value[wanted[:, i]], least[own], np.full(len(own), ahead)))
+        empty = np.stack([~filled[:, c].any(1) for c in covers], 1)
+        # Differences cost most common signatures if spread over the parts: six for the first in a part, then three, then one.
+        common = (10 * parts - 6 * np.minimum(differ, parts) - 3 * np.clip(differ - parts, 0, parts)
+                  - np.clip(differ - 2 * parts, 0, parts))
+        wanted = ~empty | (common <= np.bincount(holder, empty.sum(1), count))[holder][:, None]
+        place = (band[holder] * 1_000_003 + part).astype(np.uint64) * np.uint64(len(covers))
+        for i, cover in enumerate(covers):
+            value = place + np.uint64(i)
+            for j in cover:
+                value = _mix(value) + sums[:, j]
+            out.append((holder[wanted[:, i]], _mix(value)[wanted[:, i]]))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
-def candidates(sets: DataFrame, ranges: int, every: bool) -> DataFrame:
-    """Pairs (a, b, hits) of rows of ``sets`` (doc_id, text, component) that
-    share as many signatures as similar sets do and aren't in one component yet.
+def joined_groups(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest member of each of ``count`` nodes' group, given links from ``a`` to ``b``."""
+    label = np.arange(count)
+    while True:
+        least = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, label[a], least)
+        np.minimum.at(new, label[b], least)
+        while not np.array_equal(new, new[new]):
+            new = new[new]
+        if np.array_equal(new, label):
+            return label
+        label = new
 
-    If ``every`` is false, a row is paired only with the first and the last row
-    that share the signature, so the pairs grow as the rows do.
-    """
+
+def families(sets: DataFrame, ranges: int) -> DataFrame:
+    """Pairs (a, b) of rows of ``sets`` (doc_id, text) that join all sets which
+    may be similar into families. Each range of signatures gives a row for each
+    set at most."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in texts_of(batches):
             owner, hashes = shingle_sets(texts)
-            holder, values, least, ahead = signatures(owner, hashes, len(texts))
-            ids, labels = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "component"))
-            yield from pack(values, ids[holder], ranges, labels[holder], 2 * least + ahead,
-                            about=(holder, about_sets(ids, owner, hashes)))
-
-    def pair(table: pa.Table) -> pa.Table:
-        kinds = {"hashes": np.uint32, "owners": np.int64, "label0": np.int64, "label1": np.int64}
-        columns = [unpack(table, name, kind) for name, kind in kinds.items()]
-        order = np.lexsort((columns[1], columns[0]))
-        hashes, ids, labels, least = (c[order] for c in columns)
-        least, ahead = least // 2, least % 2 == 1  # two sets of one band meet in their own band only
-        about = unpack(table, "about", ABOUT)
-        about = about[np.argsort(about["id"], kind="stable")]
-        places = np.searchsorted(about["id"], ids)
+            holder, values = signatures(owner, hashes, len(texts))
+            ids = batch.column("doc_id").to_numpy()
+            about = np.zeros(len(ids), ABOUT)
+            about["id"], about["size"] = ids, np.bincount(owner, minlength=len(ids))
+            yield from pack(values, ids[holder], ranges, (holder, about, parity_words(owner, hashes, about["size"])))
+
+    def join(table: pa.Table) -> pa.Table:
+        about, words = unpack(table, "about", ABOUT), unpack(table, "sketches", np.uint64)
+        lengths, order = SKETCH << sketch_levels(about["size"]), np.argsort(about["id"], kind="stable")
+        about, words = about[order], words[slices((np.cumsum(lengths) - lengths)[order], lengths[order])]
+        sketches = Sketches(about["size"], words)
+        hashes, places = unpack(table, "hashes", np.uint32), np.searchsorted(about["id"], unpack(table, "owners", np.int64))
+        order = np.argsort(hashes, kind="stable")
+        hashes, places = hashes[order], places[order]
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
         size = np.diff(np.append(first, len(hashes)))
-        if every:
-            mixed = np.minimum.reduceat(labels, first) != np.maximum.reduceat(labels, first)
-            found = []
-            for start, n in zip(first[mixed], size[mixed], strict=True):
-                own, own_labels, own_least, own_ahead, own_places = (
-                    x[start : start + n] for x in (ids, labels, least, ahead, places))
-                for i in range(n - 1):  # in rows, so that a large group never stands in memory as pairs
-                    others = i + 1 + np.flatnonzero((own_labels[i + 1 :] != own_labels[i]) & ~(own_ahead[i + 1 :] & own_ahead[i]))
-                    other = own[others[may_be_similar(about, np.full(len(others), own_places[i]), own_places[others])]]
-                    found.append(np.stack([np.full(len(other), own[i]), other, np.full(len(other), own_least[i])], 1))
-            pairs = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
-        else:
-            at = np.repeat(first, size), np.repeat(first + size - 1, size)
-            pairs = np.concatenate([np.stack([ids, ids[x], least], 1)[
-                (labels != labels[x]) & ~(ahead & ahead[x]) & may_be_similar(about, places, places[x])] for x in at])
-        pairs, hits = np.unique(pairs, axis=0, return_counts=True)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "least": pairs[:, 2], "hits": hits})
-
-    packed = sets.mapInArrow(sign, "range int, hashes binary, owners binary, label0 binary, label1 binary, about binary")
-    pairs = packed.groupBy("range").applyInArrow(pair, "a bigint, b bigint, least bigint, hits bigint")
-    return pairs.groupBy("a", "b").agg(F.sum("hits").alias("hits"), F.min("least").alias("least")).where("hits >= least")
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose texts are similar enough, compared shingle by shingle."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (batch.column(c).to_pylist() for c in ("text_a", "text_b"))
-            for first, end in in_chunks(left, CHUNK // 2):
-                owner, hashes = shingle_sets(left[first:end])
-                other, others = shingle_sets(right[first:end])
-                owners, values = np.concatenate([owner, other]), np.concatenate([hashes, others])
-                order = np.lexsort((values, owners))
-                owners, values = owners[order], values[order]
-                both = np.bincount(owners[1:][(owners[1:] == owners[:-1]) & (values[1:] == values[:-1])], minlength=end - first)
-                union = np.bincount(owners, minlength=end - first) - both
-                good = np.flatnonzero((100 * both >= SIMILAR * union) & (both > 0))
-                yield batch.slice(first, end - first).select(["a", "b"]).take(pa.array(good))
-
-    texts = sets.select("doc_id", "text")
-    joined = (pairs.select("a", "b").join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-              .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"))
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
+        first, size = first[size > 1], size[size > 1]
+        within = np.repeat(first, size)
+        others = places[slices(first, size)]
+        links = np.unique(np.stack([places[within], others], 1), axis=0)
+        links = links[links[:, 0] != links[:, 1]]
+        links = links[sketches.may_be_similar(links[:, 0], links[:, 1])]
+        label = joined_groups(len(about), links[:, 0], links[:, 1])
+        # What isn't joined through the first set of a signature is compared with all others that share it.
+        first, size = first[size > 2], size[size > 2]
+        group, own = np.repeat(np.arange(len(first)), size), places[slices(first, size)]
+        own = own[np.lexsort((label[own], group))]
+        change = np.flatnonzero((np.diff(label[own]) != 0) | (np.diff(group) != 0)) + 1
+        after = np.append(change, len(own))[np.searchsorted(change, np.arange(len(own)), "right")]  # where another label begins
+        later = np.repeat(np.cumsum(size), size) - after
+        every = np.flatnonzero(later)
+        turn = np.cumsum(later[every]) // PAIRS
+        for some in np.split(every, np.flatnonzero(np.diff(turn)) + 1):
+            more = np.stack([np.repeat(own[some], later[some]), own[slices(after[some], later[some])]], 1)
+            more = np.unique(np.sort(more[label[more[:, 0]] != label[more[:, 1]]], 1), axis=0)
+            more = more[sketches.may_be_similar(more[:, 0], more[:, 1])]
+            if len(more):
+                links = np.concatenate([links, more])
+                label = joined_groups(len(about), links[:, 0], links[:, 1])
+        joined = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": about["id"][label[joined]], "b": about["id"][joined]})
+
+    packed = sets.mapInArrow(sign, "range int, hashes binary, owners binary, about binary, sketches binary")
+    return packed.groupBy("range").applyInArrow(join, "a bigint, b bigint")
+
+
+def joining_links(ids: np.ndarray, owner: np.ndarray, hashes: np.ndarray, teams: np.ndarray) -> np.ndarray:
+    """Links (a, b) between similar sets of one team, enough to join all that similar sets connect.
+
+    Sets are numbered by team. Those linked to one looked at are looked at next;
+    each is compared with all of its team that nothing has reached yet.
+    """
+    codes = np.unique(hashes, return_inverse=True)[1]
+    marked = np.zeros(len(codes) + 1, bool)
+    sizes = np.bincount(owner, minlength=len(ids))
+    starts = np.cumsum(sizes) - sizes
+    found = []
+    edges = np.flatnonzero(np.append(True, teams[1:] != teams[:-1]))
+    for first, end in zip(edges, np.append(edges[1:], len(teams)), strict=True):
+        left, own = np.arange(first, end), codes[starts[first] : starts[end - 1] + sizes[end - 1]]
+        begin, reached = starts[first:end] - starts[first], []
+        while len(left):
+            if not reached:
+                reached, left = [left[0]], left[1:]
+            at = reached.pop()
+            mine = codes[starts[at] : starts[at] + sizes[at]]
+            marked[mine] = True
+            both = np.add.reduceat(marked[own], begin, dtype=np.int64)[left - first]
+            marked[mine] = False
+            near = 100 * both >= SIMILAR * (sizes[at] + sizes[left] - both)
+            found.append(np.stack([np.full(near.sum(), ids[at]), ids[left[near]]], 1))
+            reached += left[near].tolist()
+            left = left[~near]
+    return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+
+
+def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between similar rows of ``sets`` (doc_id, text, n_shingles)
+    within one family of ``members`` (node, component).
+
+    A family is cut into blocks of about ``BLOCK`` characters, and each two of
+    them are compared as a team. Small families share a task's turn.
+    """
+    spark = sets.sparkSession
+    sizes = sets.select("doc_id", F.char_length("text").alias("size"))
+    members = members.join(sizes, F.col("node") == F.col("doc_id")).select("doc_id", "component", "size")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    members = members.join(blocks, "component")
+    own, other = F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))), F.col("other")
+    members = members.withColumn("block", own).withColumn("other", F.explode(
+        F.when(F.col("blocks") > 1, F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array(F.col("block").cast("int"))))
+        .otherwise(F.array(F.lit(0)))))
+    members = staged(members.select("doc_id", "size", F.xxhash64(
+        "component", F.least(F.col("block"), other), F.greatest(F.col("block"), other)).alias("team")), "family-teams")
+    turns = max(2 * spark.sparkContext.defaultParallelism, int(members.agg(F.sum("size")).first()[0] or 0) // BLOCK)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("team").combine_chunks()
+        owners, values, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+        for _, texts in texts_of(iter(table.select(["text"]).to_batches())):
+            owner, hashes = shingle_sets(texts)
+            owners.append(owner + at)
+            values.append(hashes)
+            at += len(texts)
+        links = joining_links(table.column("doc_id").to_numpy(), np.concatenate(owners), np.concatenate(values),
+                              table.column("team").to_numpy())
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    texts = members.select("doc_id", "team").join(sets.select("doc_id", "text"), "doc_id")
+    return (texts.withColumn("turn", F.pmod(F.col("team"), F.lit(turns))).groupBy("turn")
+            .applyInArrow(compare, "a bigint, b bigint"))
 
 
 def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -382,15 +492,9 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     for _ in range(PASSES):
         likely = staged(with_partners(likely, shared_shingles(likely, ranges, half=False), "n_shingles"), "likely-texts")
 
-    # First each text with the one that it shares most signatures with; that joins most groups.
-    near = candidates(likely.withColumn("component", F.col("doc_id")), ranges, every=False)
-    best = near.groupBy("a").agg(F.max(F.struct("hits", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    links = staged(similar_pairs(best, likely), "near-links")
-    labels = components(links).withColumnRenamed("node", "doc_id")
-    # Then all pairs that share a signature, but for those already in one component.
-    rest = candidates(likely.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")),
-                      ranges, every=True)
-    labels = components(links.union(staged(similar_pairs(rest, likely), "other-links"))).withColumnRenamed("node", "first")
+    left = likely.agg(F.sum("n_shingles")).first()[0] or 0
+    members = components(staged(families(likely, max(2 * spark.sparkContext.defaultParallelism, left // PACK)), "family-links"))
+    labels = components(staged(similar_links(members, likely), "links")).withColumnRenamed("node", "first")
     classes = classes.join(labels, "first", "left").select(
         "set_id", "set_check", F.coalesce("component", "first").alias("component_id"))
     return sets.join(classes, ["set_id", "set_check"], "left").select(

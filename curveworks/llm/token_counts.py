@@ -8,6 +8,7 @@ with one tokenizer.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -56,7 +57,20 @@ def encoder(spec: str):
         merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         if [model["vocab"][m] for m in merged] == sorted(model["vocab"][m] for m in merged):
             coder = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-            return lambda text: len(coder.encode(text, allowed_special="all"))
+
+            def count(text: str) -> int:
+                try:
+                    return len(coder.encode(text, allowed_special="all"))
+                except ValueError:  # a run of white space is too long for the pattern
+                    return library(spec)(text)
+
+            return count
+    return library(spec)
+
+
+@functools.cache
+def library(spec: str):
+    """A function from texts to token counts that runs on the tokenizers library."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 

@@ -146,6 +146,16 @@ def test_secrets_are_found_once_and_joined_to_all_versions(spark):
     assert secret_scan.find_secrets(versions.limit(0), scratch_path(spark, "secrets-ledger")).count() == 0
 
 
+def test_secrets_of_stored_documents(spark):
+    folder = scratch_path(spark, "documents")
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    for r in secret_scan.document_secrets(spark, folder).collect():
+        spans = plain_spans(TEXTS[r["doc_id"]])
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(k == x for x, *_ in spans) for k in ("assign", "access", "hex")]
+        joined = ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
+        assert r["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest() and r["spans"].startswith(joined)
+
+
 def test_marked_secrets_come_on_top(spark):
     frame = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     rows = secret_scan.find_secrets(frame, scratch_path(spark, "secrets-ledger")).orderBy("doc_id").collect()

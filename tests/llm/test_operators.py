@@ -87,6 +87,8 @@ def test_languages_of_held_out_and_mixed_text(spark):
     assert [r["p"]["language"] == "und" for r in rows[2:7]] == [True, True, True, False, True]
     mixed = model.label([made["aa"][26].split()[:30] + made["bb"][26].split()[:30]]).argmax(1)
     assert (mixed == [0] * 30 + [1] * 30).mean() > 0.9
+    letterless = table(spark, ["½ ²", "① Ⅷ", "x²", "一"]).select("doc_id", languages.predict(spark, model, F.col("text")).alias("p"))
+    assert [r["p"]["language"] == "und" for r in letterless.orderBy("doc_id").collect()] == [True, True, False, False]
     assert table(spark, ["x"]).select(languages.predict(spark, None, F.col("text"))["language"]).first()[0] == "und"
 
 
@@ -154,7 +156,8 @@ def test_token_counts_use_the_cache(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts, cache = [*ODD, "end <|endoftext|> here", "it's  two\n\n lines"], scratch_path(spark, "token-counts")
+    texts = [*ODD, "end <|endoftext|> here", "it's  two\n\n lines", " " * 1_000_000 + "x"]
+    cache = scratch_path(spark, "token-counts")
     want = [len(Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids) for t in texts]
     for _ in range(2):
         got = token_counts.count_tokens(table(spark, texts, n_tokens="clash"), path, cache).orderBy("doc_id").collect()
@@ -182,6 +185,69 @@ def test_encoded_corpus_tells_whether_texts_are_restored(spark):
     assert len(rows) == len(ODD) and all(r["restored"] for r in rows)
 
 
+def test_families_grow_with_their_members(spark):
+    # One original and copies that are similar to it but not to each other: the copies' edits lie apart.
+    original = prose(7, 400).split()
+    for size in (30, 60):
+        texts = [" ".join(original)]
+        for i in range(size):
+            copy = list(original)
+            for j in range(9):
+                copy[(i * 13 + j * 43) % 400] = f"edit{i}x{j}"
+            texts.append(" ".join(copy))
+        sets = table(spark, texts)
+        links = similar_sets.families(sets, 4)
+        assert links.count() <= 4 * size  # not with the pairs
+        rows = similar_sets.similar_documents(sets).collect()
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_components(texts)
+        assert {r["component_id"] for r in rows} == {0}
+
+
+def test_large_families_are_compared_in_blocks(spark, monkeypatch):
+    chance, texts = random.Random(3), []
+    for seed in range(6):
+        words = prose(seed, 90).split()
+        for _ in range(12):
+            texts.append(" ".join(words))
+            words[chance.randrange(90)] = chance.choice(WORDS)  # each differs little from the one before
+    monkeypatch.setattr(similar_sets, "BLOCK", 2000)
+    rows = similar_sets.similar_documents(table(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_components(texts)
+
+
+def test_sketches_never_rule_out_similar_sets():
+    import numpy as np
+
+    chance = np.random.default_rng(1)
+    base = chance.integers(0, 1 << 62, 9000).astype(np.uint64)
+    for size in (3, 40, 511, 520, 1030, 9000):
+        cut = size * 3 // 4 + (size * 3 % 4 > 0)  # three quarters at least
+        sets = [base[:size], base[:cut], base[size - cut : size]]
+        sizes = np.array([len(x) for x in sets])
+        words = similar_sets.parity_words(np.repeat(np.arange(3), sizes), np.concatenate(sets), sizes)
+        sketches = similar_sets.Sketches(sizes, words)
+        assert sketches.may_be_similar(np.array([0, 0]), np.array([1, 2])).all()
+
+
+def test_pipeline_stages_keep_rows_whole(spark):
+    clash = {"lang": "en", "found": 1, "kept": False, "n_words": "x", "copies": 7, "row": 2, "component_id": 3}
+    texts = [prose(i, 60) for i in range(30)] + ["few words", None, "½ ²"]
+    docs = table(spark, texts, **clash).withColumn("source", F.lit(None).cast("string"))
+    docs = docs.union(docs.where("doc_id = 0")).union(docs.where("doc_id < 2").withColumn("doc_id", F.lit(None).cast("long")))
+    folder = scratch_path(spark, "labels")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, folder)
+        assert out.columns == docs.columns, name
+        rows = out.collect()
+        assert all(r["found"] == 1 and r["n_words"] == "x" and r["copies"] == 7 for r in rows), name
+        ids = sorted(r["doc_id"] for r in rows if r["doc_id"] is not None)
+        want = {"identify_language": [0, *range(31)], "apply_quality_rules": [0, *range(30)], "drop_near_duplicates": list(range(33))}
+        assert name not in want or ids == want[name], name
+        assert sum(r["doc_id"] is None for r in rows) == 2, name
+        assert stage(spark, docs.limit(0), folder).count() == 0, name
+
+
 @pytest.mark.parametrize("count", [1, 7, 24])
 def test_shards_move_keys_only_into_the_new_one(spark, count):
     keys = spark.range(3000).select("id", shards.shard_of(F.col("id"), count).alias("shard"),
@@ -206,6 +272,17 @@ def test_main_text(spark):
     assert [r[1] for r in sorted(rows.select("i", extract_main_text(F.col("html"))).collect())] == [want, "", "", "plain words", "x"]
 
 
+def test_main_text_without_marked_comments_and_with_short_sections():
+    # made-up pages
+    body = "Some text, with commas, that is long enough to count as a paragraph of its own, and a little more."
+    marked = "".join(f'<div class="{c}"><p>{body}</p></div>' for c in ("post-comments", "entry-footer", "article-share"))
+    page = f'<article><div class="entry-header"><h1>Title</h1></div><div class="post-content"><p>{body}</p></div>{marked}</article>'
+    assert main_text(page) == f"Title\n\n{body}"
+    part = '<div class="part"><h2>{}</h2><p>{}</p></div>'
+    page = part.format("One", f"{body}</p><p>{body}") + part.format("Two", "Short end.") + '<div class="part"><a href="x">More of this</a></div>'
+    assert main_text(f"<body><div>{page}</div></body>") == f"One\n\n{body}\n\n{body}\n\nTwo\n\nShort end."
+
+
 def test_main_text_within_forms_and_marked_wrappers():
     # made-up pages
     body = "Some text, with commas, that is long enough to count as a paragraph of its own, and a little more."
