@@ -20,33 +20,52 @@ from curveworks.session import ship_package
 MAIN_LANGUAGE = 0.5
 
 
+def boxed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the documents beside their whole rows in a column
+    ``row``, so that what a step adds can't clash with what they hold."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *columns)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without words or without a main language."""
+    """Drop documents without words (null texts too) or without a main language.
+    If no document is labelled with a language, none is known and all go."""
     found = languages.predict(spark, languages.fitted(docs), F.col("text"))
-    return docs.withColumn("found", found).where(
-        (F.col("found.language") != languages.UNKNOWN) & (F.col("found.score") >= MAIN_LANGUAGE)).drop("found")
+    return boxed(docs, "text").withColumn("found", found).where(
+        (F.col("found.language") != languages.UNKNOWN) & (F.col("found.score") >= MAIN_LANGUAGE)).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the rules, and those of hosts that mostly fail."""
-    return host_rules.judged(host_rules.measured(docs)).where("kept").select(docs.columns)
+    """Drop documents that fail the rules (null texts do), and those of hosts that
+    mostly fail. Documents without a host count as one host."""
+    return host_rules.judged(host_rules.measured(boxed(docs, "text", "source"))).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that repeat an id and its text one stays. Rows without an id can't
+    be told apart and all stay.
+    """
+    if not docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = staged(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).union(
+            docs.where("doc_id IS NULL")), "single-documents")
     others = similar_sets.similar_documents(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the target weights of the domains ask for."""
-    copies = mixing.mixed(docs, mixing.stored_labels(spark, sf_dir)).select("doc_id", "copies")
-    rows = docs.join(copies, "doc_id")
-    return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Take each document as often as the target weights of the domains ask for.
+
+    Rows that repeat an id are each taken as often as the one that is wanted
+    most; rows without an id are taken once.
+    """
+    copies = mixing.mixed(docs, mixing.stored_labels(spark, sf_dir)).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = boxed(docs, "doc_id").join(copies, "doc_id", "left")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1))))).select("row.*")
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text as piece ids, and tell whether they decode to the text."""
+    """Encode every text (null: an empty one) as piece ids, and tell whether they decode to the text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     coded = docs.select("doc_id", "lang", "source", pieces.encode_restorably(spark, model, F.col("text")).alias("coded"))
     return coded.select("doc_id", "lang", "source", "coded.piece_ids", "coded.restored")
