@@ -16,12 +16,15 @@ from curveworks.operators import checks, changes
 from curveworks.operators import context as ctx
 from curveworks.operators import history as hist
 from curveworks.operators import quotes as qo
+from curveworks.operators import realign, revisions
 from curveworks.operators import versions as ver
 from curveworks.operators.profile import column_widths as _column_widths
 from curveworks.plans import backfill as bf
 from curveworks.plans import curves as cv
+from curveworks.plans import folder as fd
 from curveworks.plans import nightly as nt
 from curveworks.plans import publish as pub
+from curveworks.plans import strict as st
 from curveworks.session import scratch_path
 from curveworks.sinks import reports as rsink
 from curveworks.sinks import snapshots as ssink
@@ -398,6 +401,36 @@ def column_widths(spark: SparkSession, root: str) -> DataFrame:
     return _column_widths(read_table(spark, root, "report_rows"))
 
 
+def realigned_reports(spark: SparkSession, root: str) -> DataFrame:
+    """History rows of reports whose columns only stand in another order or are
+    spelt in another case."""
+    return realign.realigned_reports(_scan(spark, root), _template(spark, root))
+
+
+def quote_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Prices that a snapshot version changed, added or withdrew."""
+    return revisions.quote_revisions(_files(spark, root), _listing(spark, root))
+
+
+def strict_backfill(spark: SparkSession, root: str, dest: str | None = None, strict: bool = False) -> DataFrame:
+    """Publish the reports of faultless snapshots; per latest snapshot, what
+    stopped it. With ``strict``, a stopped one fails the run instead."""
+    return st.strict_backfill(spark, root, dest or scratch_path(spark, "strict-backfill"), strict)
+
+
+def pages_to_reports(spark: SparkSession, root: str, dest: str | None = None, name: str = SNAPSHOT_NAME) -> DataFrame:
+    """Land every run's pages as snapshot files and publish the reports that the
+    whole snapshot folder then gives."""
+    return fd.pages_to_reports(spark, root, dest or scratch_path(spark, "landing"), name)
+
+
+def reports_to_history(spark: SparkSession, root: str, dest: str | None = None, destinations=None) -> DataFrame:
+    """Publish the backfill's reports into the report folder and rebuild the
+    combined history from all that it then holds."""
+    dest = dest or scratch_path(spark, "report-folder")
+    return fd.reports_to_history(spark, root, dest, destinations or [f"{dest}/combined"])
+
+
 # ---- sinks of the collection side --------------------------------------------
 
 def page_archive_sink(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -413,8 +446,7 @@ def raw_snapshot_sink(spark: SparkSession, root: str, dest: str | None = None, n
     dest = dest or scratch_path(spark, "raw-snapshots")
     pages = read_table(spark, root, "quote_pages")
     rows = pg.ingest_pages(pg.first_tables(pages))
-    runs = pages.groupBy("run_id").agg(F.min("captured_at").alias("first_capture"))
-    versions = ssink.assign_snapshot_versions(runs, snapshot_manifest(spark, root), name)
+    versions = ssink.assign_snapshot_versions(ssink.runs_with_rows(pages, rows), snapshot_manifest(spark, root), name)
     ssink.write_raw_snapshots(spark, rows, versions, dest, name)
     return ssink.read_raw_snapshots(spark, dest)
 

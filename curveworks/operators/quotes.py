@@ -181,21 +181,24 @@ def sort_by_contract(quotes: DataFrame) -> DataFrame:
             .withColumn("contract_pos", (F.row_number().over(w) - 1).cast("int")))
 
 
+def field_faults(quotes: DataFrame) -> dict[str, tuple[Column, Column]]:
+    """Per field, whether the strict parser would fail on a line's text, and that text."""
+    price, month = F.col("prior_settle"), F.col("month")
+    raw_date = F.col("collected_date_raw") if "collected_date_raw" in quotes.columns else F.col("collected_date")
+    return {
+        "prior_settle": (price.isNotNull() & (price != "-") & to_price(price).isNull(), price),
+        "month": (contract_month_rank(month).isNull(), month),
+        "collected_date": (standardize_date(raw_date).isNull(), raw_date),
+        "updated": (F.col("updated").isNull(), F.col("updated")),
+    }
+
+
 def quote_rejects(quotes: DataFrame) -> DataFrame:
     """Every (line, field) the strict parser would fail on, with its text:
     an unreadable price, an unknown contract month, an unusable collected
     date, or a missing update stamp."""
-    price_bad = (F.col("prior_settle").isNotNull() & (F.col("prior_settle") != "-")
-                 & to_price(F.col("prior_settle")).isNull())
-    month_bad = contract_month_rank(F.col("month")).isNull()
-    raw_date = F.col("collected_date_raw") if "collected_date_raw" in quotes.columns else F.col("collected_date")
-    date_bad = standardize_date(raw_date).isNull()
-    checks = F.array(
-        F.when(price_bad, F.struct(F.lit("prior_settle").alias("field"), F.col("prior_settle").alias("value"))),
-        F.when(month_bad, F.struct(F.lit("month").alias("field"), F.col("month").alias("value"))),
-        F.when(date_bad, F.struct(F.lit("collected_date").alias("field"), raw_date.alias("value"))),
-        F.when(F.col("updated").isNull(), F.struct(F.lit("updated").alias("field"), F.col("updated").alias("value"))),
-    )
+    checks = F.array(*[F.when(bad, F.struct(F.lit(field).alias("field"), text.alias("value")))
+                       for field, (bad, text) in field_faults(quotes).items()])
     return (quotes.select("file_id", "line_no", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("r"))
             .select("file_id", "line_no", "r.field", "r.value"))
 

@@ -16,6 +16,9 @@ Plan, with its shuffles:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +51,33 @@ def pick_reports(curves: DataFrame, identity: DataFrame) -> DataFrame:
     return rows.withColumn("_best", best).where(rank == F.col("_best")).drop("_best")
 
 
+@dataclass(frozen=True)
+class Part:
+    """Snapshot files of one folder that share a layout. ``listing`` has their
+    listing columns; ids are unique over all parts."""
+
+    files: DataFrame
+    listing: DataFrame
+    header_lines: int = 2
+
+
+def folder_backfill(parts: list[Part], template, spec: CurveSpec = DEFAULT_SPEC, only: DataFrame | None = None
+                    ) -> DataFrame:
+    """Curve rows of every report that the files of all parts give together:
+    ``name``, ``report_date``, ``file_id``, ``path``, ``pos`` and the template's
+    columns. With ``only``, latest snapshots whose ``file_id`` it lacks publish
+    nothing, and nothing takes their place."""
+    manifest = reduce(DataFrame.unionByName, [snapshot_manifest(p.listing) for p in parts])
+    identity = latest_version_per_date(manifest).select("file_id", "snapshot_date", "name", "version", "path")
+    if only is not None:
+        identity = identity.join(only, "file_id", "left_semi")
+    quotes = reduce(DataFrame.unionByName, [
+        clean_quotes(p.files.join(identity.select("file_id"), "file_id", "left_semi"), p.header_lines) for p in parts])
+    projected = template_projection(shape_curves(quotes, "file_id", spec), template, "file_id", spec, extra=("report_date",))
+    return pick_reports(projected, identity).select(
+        "name", "report_date", "file_id", "path", "pos", *[snake_name(h) for h in template])
+
+
 def backfill(files: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC, listing: DataFrame | None = None) -> DataFrame:
     """Curve rows of every published daily report: ``name``,
     ``report_date``, ``file_id``, ``pos`` and the template's columns.
@@ -56,12 +86,7 @@ def backfill(files: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC, listing
     a report; an older version is never used instead. ``listing`` is the
     same folder read for its listing columns only (default: ``files``).
     """
-    manifest = snapshot_manifest(files if listing is None else listing)
-    identity, kept = latest_files(files, manifest)
-    curves = shape_curves(clean_quotes(kept), "file_id", spec)
-    projected = template_projection(curves, template, "file_id", spec, extra=("report_date",))
-    return pick_reports(projected, identity).select(
-        "name", "report_date", "file_id", "pos", *[snake_name(h) for h in template])
+    return folder_backfill([Part(files, files if listing is None else listing)], template, spec).drop("path")
 
 
 def report_date_conflicts(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC,
@@ -103,8 +128,8 @@ def missing_instruments(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC,
                 F.array_contains(F.col("_have"), c), F.lit(False)))).alias("metric_id")))
 
 
-def snapshot_rejects(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC, listing_files: DataFrame | None = None
-                     ) -> DataFrame:
+def snapshot_rejects(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC, listing_files: DataFrame | None = None,
+                     header_lines: int = 2) -> DataFrame:
     """Snapshot files the curve job cannot use, one row per reason:
     ``not_in_manifest``, ``no_data``, ``missing_column`` (detail: the
     missing fields) and ``duplicate_quote`` (detail: how many keys repeat)."""
@@ -113,11 +138,11 @@ def snapshot_rejects(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC, listing_f
     manifest = snapshot_manifest(src).select("file_id")
     not_listed = listing.join(manifest, "file_id", "left_anti").select(
         "file_id", F.lit("not_in_manifest").alias("reason"), "path", F.lit(None).cast("string").alias("detail"))
-    no_data = files.where(~has_data_lines()).select(
+    no_data = files.where(~has_data_lines(header_lines)).select(
         "file_id", F.lit("no_data").alias("reason"), "path", F.lit(None).cast("string").alias("detail"))
     pruned = prune_columns(files).where(~F.col("valid")).join(listing, "file_id").select(
         "file_id", F.lit("missing_column").alias("reason"), "path", F.array_join("missing", ",").alias("detail"))
-    dups = (clean_quotes(files).groupBy("file_id", "metric_id", "month").count().where(F.col("count") > 1)
+    dups = (clean_quotes(files, header_lines).groupBy("file_id", "metric_id", "month").count().where(F.col("count") > 1)
             .groupBy("file_id").agg(F.count(F.lit(1)).alias("_k")).join(listing, "file_id")
             .select("file_id", F.lit("duplicate_quote").alias("reason"), "path",
                     F.col("_k").cast("string").alias("detail")))

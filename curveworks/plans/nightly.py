@@ -85,7 +85,7 @@ def nightly_refresh(spark: SparkSession, root: str, dest: str, run_id=None, name
         reports = data.select(F.col("name").alias("report_name"), "report_date").distinct()
         rsink.write_daily_reports(data, ctx.daily_context(reports, entries, spec.source_label), f"{dest}/reports",
                                   template, spec)
-        report_id = f"{name} {report_date}"
+        report_id = name if report_date is None else f"{name} {report_date}"
         stored = rep.daily_report_scan(read_table(spark, root, "report_rows")).where(
             F.col("report_id") != F.lit(report_id))
         scan = stored.unionByName(curve_as_report_rows(curve, report_id, template))

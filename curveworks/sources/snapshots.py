@@ -117,6 +117,14 @@ def has_data_lines(header_lines: int = 2) -> Column:
     return F.exists(after, lambda line: strip_cr(line) != "")
 
 
+def gives_quotes(header_lines: int = 2) -> Column:
+    """Whether a file has all quote fields and a data line, so that
+    :func:`clean_quotes` gives rows for it; evaluated per file."""
+    norm = normalized_header(split_csv_line(strip_cr(F.get(F.split(F.col("content"), "\n", -1), 0))))
+    return F.size(F.array_intersect(norm, F.array(*[F.lit(c) for c in QUOTE_FIELDS]))).eqNullSafe(
+        len(QUOTE_FIELDS)) & has_data_lines(header_lines)
+
+
 def normalized_header(header: Column) -> Column:
     return F.transform(header, normalize_name)
 
