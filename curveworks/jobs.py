@@ -24,6 +24,7 @@ from curveworks.plans import curves as cv
 from curveworks.plans import folder as fd
 from curveworks.plans import nightly as nt
 from curveworks.plans import publish as pub
+from curveworks.plans import release as rl
 from curveworks.plans import strict as st
 from curveworks.session import scratch_path
 from curveworks.sinks import reports as rsink
@@ -431,6 +432,14 @@ def reports_to_history(spark: SparkSession, root: str, dest: str | None = None,
     return fd.reports_to_history(spark, root, dest, destinations or [f"{dest}/combined"])
 
 
+def published_release(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Publish daily reports, combined history and their contexts as one
+    release; what it holds, as read back."""
+    dest = dest or scratch_path(spark, "releases")
+    rl.publish_all(spark, root, dest)
+    return rl.release_contents(spark, dest)
+
+
 # ---- sinks of the collection side --------------------------------------------
 
 def page_archive_sink(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:

@@ -79,13 +79,25 @@ def published_history(published: DataFrame, template, spec: CurveSpec = DEFAULT_
         F.concat_ws(" ", "_report.name", "_report.report_date").alias("report_id"), "pos", *columns)
 
 
+def published_names(published: DataFrame) -> DataFrame:
+    """The ``report_id`` of every published report."""
+    return published.select(F.concat_ws(" ", "name", "report_date").alias("report_id")).distinct()
+
+
+def folder_history(rows: DataFrame, published: DataFrame, template, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
+    """The combined history of stored report ``rows`` and published reports. A
+    published report replaces a stored one of the same name, also if nothing of
+    it is left after the trim."""
+    stored = rep.daily_report_scan(rows).join(published_names(published), "report_id", "left_anti")
+    return hist.combined_history(stored, template, spec).unionByName(published_history(published, template, spec))
+
+
 def reports_to_history(spark: SparkSession, root: str, dest: str, destinations, base_name: str = "Combined History",
                        spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
     """Publish the reports of all snapshots under ``dest`` and rebuild the
-    combined history from them and the stored reports.
+    combined history from them and the stored reports (:func:`folder_history`).
 
-    A published report replaces a stored one of the same name, also if nothing
-    of it is left after the trim. History and context go to every destination,
+    History and context go to every destination,
     with the stored reports that fail the template gate in ``_rejects``.
     Returns the history; a repeated run gives the same.
     """
@@ -99,14 +111,12 @@ def reports_to_history(spark: SparkSession, root: str, dest: str, destinations,
     finally:
         data.unpersist()
     published = rsink.read_daily_reports(spark, dest, template, spec)
-    replaced = published.select(F.concat_ws(" ", "name", "report_date").alias("report_id")).distinct()
     rows = read_table(spark, root, "report_rows")
-    stored = rep.daily_report_scan(rows).join(replaced, "report_id", "left_anti")
-    history = hist.combined_history(stored, template, spec).unionByName(published_history(published, template, spec))
+    history = folder_history(rows, published, template, spec)
     context = ctx.combined_context(hist.date_span(history), entries, spec.source_label)
     run_date = latest_run_date(read_table(spark, root, "quote_pages", for_parsing=False))
     written = rsink.write_combined(spark, history, context, destinations, base_name, run_date)
-    rejects = hist.schema_rejects(rep.report_headers(rows).join(replaced, "report_id", "left_anti"), template)
+    rejects = hist.schema_rejects(rep.report_headers(rows).join(published_names(published), "report_id", "left_anti"), template)
     paths = [row["path"] for row in written.collect()]  # one row for each destination
     for path in paths:
         rejects.write.mode("overwrite").parquet(f"{path}/_rejects")

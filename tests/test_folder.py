@@ -202,3 +202,36 @@ def test_a_failed_write_leaves_the_old_history(spark, scratch, monkeypatch):
     rsink.write_combined(spark, new, new, [scratch], "History", "2024-03-05")
     for table in ("Combined_Vertical", "Context"):
         assert spark.read.parquet(f"{scratch}/History/{table}").count() == 5
+
+
+def test_releases_are_seen_whole_or_not_at_all(spark, scratch):
+    from curveworks.sinks import releases
+
+    assert releases.current_release(spark, scratch) is None
+    first = releases.publish_release(spark, scratch, {"a": lambda done: spark.range(3), "b": lambda done: done["a"].limit(2)})
+
+    def breaks(done):
+        raise OSError("the disk is full")
+
+    with pytest.raises(OSError):
+        releases.publish_release(spark, scratch, {"a": lambda done: spark.range(9), "b": breaks})
+    assert releases.current_release(spark, scratch) == first and spark.read.parquet(f"{first}/b").count() == 2
+    os.makedirs(os.path.join(scratch, "_claims"), exist_ok=True)
+    open(os.path.join(scratch, "_claims", "2"), "w").close()  # another writer is about to publish
+    assert releases.publish_release(spark, scratch, {"a": lambda done: spark.range(1)}).endswith("release-3")
+    assert spark.read.parquet(f"{first}/a").count() == 3
+
+
+def test_published_release(spark, sf0001, scratch):
+    got = jobs.published_release(spark, sf0001, scratch).collect()
+    counts = {tuple(r[:3]): r["n_rows"] for r in got}
+    assert len(counts) == len(got)
+    reports_ = {}
+    for r in jobs.backfill(spark, sf0001).collect():
+        reports_[r["name"], r["report_date"]] = reports_.get((r["name"], r["report_date"]), 0) + 1
+    assert {k[1:]: n for k, n in counts.items() if k[0] == "Data_Vertical"} == reports_
+    entries = jobs.combined_context(spark, sf0001).count() - 3
+    assert {k[1:]: n for k, n in counts.items() if k[0] == "Daily_Context"} == dict.fromkeys(reports_, entries + 2)
+    assert counts["Combined_Vertical", None, None] == jobs.reports_to_history(spark, sf0001).count()
+    assert counts["Combined_Context", None, None] == entries + 3
+    assert sorted(jobs.published_release(spark, sf0001, scratch).collect(), key=str) == sorted(got, key=str)
