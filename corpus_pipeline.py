@@ -37,7 +37,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the rules (null texts do), and those of hosts that
     mostly fail. Documents without a host count as one host."""
-    return host_rules.judged(host_rules.measured(boxed(docs, "text", "source"))).where("kept").select("row.*")
+    rows = host_rules.measured(boxed(docs, "text", "source"))
+    # Of a failed document only its host still counts, and a row holds its text once.
+    rows = rows.select(F.when(~F.col("base_failed"), F.col("row")).alias("row"), "source", "base_failed")
+    return host_rules.judged(rows).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
