@@ -120,7 +120,7 @@ def judged(rows: DataFrame, host: str = "source", most_failed: float = MOST_FAIL
     """Measured ``rows`` with ``failure_rate`` of their host and ``kept``:
     whether both the document and its host pass. ``rows`` are staged first, as
     they are read twice."""
-    rows = staged(rows.drop("failure_rate", "kept"), "measured-documents")
+    rows = staged(rows.drop("failure_rate", "kept"), "measured-documents", "zstd")
     verdicts = host_verdicts(rows, host, most_failed).select("host", "failure_rate", "host_kept")
     verdicts = staged(verdicts, "host-verdicts").withColumnRenamed("host", "judged_host")
     joined = rows.join(verdicts, F.col(host).eqNullSafe(F.col("judged_host")))
