@@ -3,8 +3,9 @@
 A package is a ZIP file that stores, uncompressed, one WARC file of
 individually compressed records (``archive/data.warc.gz``) and an index of
 them (``indexes/index.cdxj``). The reader finds the members through the
-central directory (or its ZIP64 form), reads the index, and then reads single
-records by offset and length; it never unpacks or scans a package.
+central directory (or its ZIP64 form), reads the indexes, and then reads single
+records by offset and length; it never unpacks or scans a package. It also
+takes packages of other tools, with several archives and with gzipped indexes.
 
 Packages lie in a folder that all executors reach; executors open it with
 pyarrow's file systems (local or network mounts, HDFS, S3, GCS).
@@ -12,12 +13,14 @@ pyarrow's file systems (local or network mounts, HDFS, S3, GCS).
 
 from __future__ import annotations
 
+import base64
 import gzip
 import json
 import re
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,6 +38,8 @@ REVISIT_BYTES = 1000
 PACKAGE_BYTES = 1 << 30
 #: Rows that a task unpacks at once when it writes, and payload bytes that it hands on at once when it reads.
 SLICE, HANDED_ON = 64, 1 << 22
+#: Bytes of records for one reading task, and of an archive's region whose records are read together.
+READ_BYTES, REGION_BYTES = 1 << 26, 1 << 20
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -116,16 +121,57 @@ def warc_record(key: int | None, url: str, date: str, payload: bytes, digest: st
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
+def headers(head: bytes) -> dict[str, str]:
+    """The fields below the first line, by lower-case name."""
+    lines = (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in lines}
+
+
+def hex_digest(recorded: str) -> str:
+    """A recorded SHA-1 in hexadecimal digits; many tools write it in base 32."""
+    digest = recorded.removeprefix("sha1:")
+    return base64.b32decode(digest.upper()).hex() if len(digest) == 32 else digest.lower()
+
+
 def parse_record(data: bytes) -> dict:
-    """A record's key, type, digest, payload length, payload (none for a revisit) and the key it refers to."""
+    """A record's key, type, digest, payload length, payload (none for a revisit) and the key it refers to.
+
+    Keys are null in records that other tools wrote. Payloads are as they were sent.
+    """
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
-    fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    revisit = fields["WARC-Type"] == "revisit"
-    return {"key": key_of(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "payload": None if revisit else payload,
-            "refers_to": key_of(fields["WARC-Refers-To"]) if revisit else None}
+    fields = headers(head)
+    payload, sent = rest[: int(fields["content-length"])], {}
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        sent = headers(http)
+    revisit = fields["warc-type"] == "revisit"
+    digest = fields.get("warc-payload-digest")
+    return {"key": key_of(fields["warc-record-id"]), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
+            "payload_digest": hex_digest(digest) if digest else None,
+            "payload_bytes": int(sent.get("content-length", 0)) if revisit else len(payload),
+            "payload": None if revisit else payload,
+            "refers_to": key_of(fields["warc-refers-to"]) if revisit and "warc-refers-to" in fields else None}
+
+
+def index_entries(file: pa.NativeFile, members: list[Member]) -> Iterator[tuple[int, int]]:
+    """Where each record that a package's indexes list begins in the package, and its length.
+
+    Index lines end in a JSON object; those without an offset are headings.
+    """
+    archives = {m.name.removeprefix("archive/"): m for m in members if m.name.startswith("archive/") and m.size}
+    for member in members:
+        if not re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", member.name):
+            continue
+        lines = file.read_at(member.size, member.start)
+        lines = lines if member.stored else zlib.decompress(lines, -zlib.MAX_WBITS)
+        lines = gzip.decompress(lines) if member.name.endswith(".gz") else lines
+        for line in lines.splitlines():
+            entry = json.loads(line[line.index(b"{"):]) if b"{" in line else {}
+            if "offset" in entry:
+                name = entry.get("filename", "").removeprefix("archive/") or (next(iter(archives)) if len(archives) == 1 else "")
+                if name not in archives or not archives[name].stored:
+                    raise ValueError(f"an index names the archive {name!r}, which the package doesn't hold uncompressed")
+                yield archives[name].start + int(entry["offset"]), int(entry["length"])
 
 
 def write_packages(pages: DataFrame, folder: str, date: str, key: str = "page_id", url: str = "url",
@@ -174,22 +220,20 @@ def write_packages(pages: DataFrame, folder: str, date: str, key: str = "page_id
 def read_packages(packages: DataFrame) -> DataFrame:
     """Every record of the packages named in the column ``path``.
 
-    One job reads each package's directory and index; the records found are
-    then dealt out by package and region, so large packages are read by many
-    tasks, each of which fetches the byte ranges of its own records.
+    One job reads each package's directory and indexes; the records found are
+    then dealt out by package and region to as many tasks as their length asks
+    for, each of which fetches the byte ranges of its own records.
     """
     ship_package(packages.sparkSession)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for b in batches for p in b.column(0).to_pylist()):
             with open_input(path) as file:
-                members = {m.name: m for m in zip_members(file) if m.stored}
-                archive, index = members[ARCHIVE], members[INDEX]
-                entries = [json.loads(x) for x in file.read_at(index.size, index.start).splitlines()]
+                entries = list(index_entries(file, zip_members(file)))
             yield pa.RecordBatch.from_pydict({
                 "path": pa.array([path] * len(entries), pa.string()),
-                "start": pa.array([archive.start + e["offset"] for e in entries], pa.int64()),
-                "length": pa.array([e["length"] for e in entries], pa.int64())})
+                "start": pa.array([start for start, _ in entries], pa.int64()),
+                "length": pa.array([length for _, length in entries], pa.int64())})
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, file = None, None
@@ -212,8 +256,10 @@ def read_packages(packages: DataFrame) -> DataFrame:
     schema = pa.schema([("key", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()),
                         ("refers_to", pa.int64())])
-    entries = packages.select("path").mapInArrow(locate, "path string, start bigint, length bigint")
-    dealt = entries.repartition("path", F.floor(F.col("start") / (1 << 24))).sortWithinPartitions("path", "start")
+    entries = staged(packages.select("path").mapInArrow(locate, "path string, start bigint, length bigint"), "package-index")
+    size = entries.agg(F.sum("length")).first()[0] or 0
+    tasks = max(2 * packages.sparkSession.sparkContext.defaultParallelism, size // READ_BYTES)
+    dealt = entries.repartition(tasks, "path", F.floor(F.col("start") / REGION_BYTES)).sortWithinPartitions("path", "start")
     return dealt.mapInArrow(fetch, "key bigint, url string, record_type string, payload_digest string, "
                                    "payload_bytes bigint, payload binary, refers_to bigint")
 

@@ -105,6 +105,64 @@ def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out).astype(object).where(known, None)
 
 
+def _numbered(texts: list[str]) -> np.ndarray:
+    """Rows of text, hash, occurrence of the hash in the text, position, and place in the text's order of anchors."""
+    text, position, hashes = find_anchors(texts)
+    order = np.lexsort((position, text))
+    text, position, hashes = text[order], position[order], hashes[order].view(np.int64)
+    place = np.arange(len(text))
+    order = np.lexsort((place, hashes, text))
+    text, position, hashes = text[order], position[order], hashes[order]
+    new = np.append(True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1]))[: len(text)]
+    occurrence = np.arange(len(text)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    return np.stack([text, hashes, occurrence, position, place[order]], 1)
+
+
+def shared_passages(a: list[str], b: list[str]) -> np.ndarray:
+    """Rows (pair, start in its text of ``a``, start in that of ``b``, length), in that order."""
+    one, two = _numbered(a), _numbered(b)
+    rows = np.concatenate([one, two])
+    order = np.lexsort((np.arange(len(rows)), *rows[:, 2::-1].T))  # a match stands right behind its partner
+    rows = rows[order]
+    first = np.flatnonzero((rows[1:, :3] == rows[:-1, :3]).all(1))
+    found = np.stack([rows[first, 0], rows[first, 3], rows[first + 1, 3], rows[first, 4]], 1)
+    found = found[np.argsort(found[:, 3])]
+    pair, start, other, place = found.T
+    new = np.ones(len(found), bool)
+    new[1:] = (np.diff(pair) != 0) | (np.diff(place) != 1) | (np.diff(other - start) != 0)
+    begin = np.flatnonzero(new)
+    last = np.append(begin[1:], len(found))[: len(begin)] - 1
+    passages = np.stack([pair[begin], start[begin], other[begin], start[last] + K - start[begin]], 1)
+    same = np.array([x == y for x, y in zip(a, b, strict=True)], bool)
+    whole = np.array([(i, 0, 0, len(a[i])) for i in np.flatnonzero(same) if a[i]], np.int64).reshape(-1, 4)
+    passages = np.concatenate([passages[~same[passages[:, 0]]], whole])
+    return passages[np.lexsort((passages[:, 1], passages[:, 0]))]
+
+
+def _passages(a: pd.Series, b: pd.Series) -> pd.Series:
+    found = []
+    one, two = a.tolist(), b.tolist()
+    for first, end in in_chunks([max(x, key=len) for x in zip(one, two, strict=True)], CHUNK):
+        rows = shared_passages(one[first:end], two[first:end])
+        cuts = np.searchsorted(rows[:, 0], np.arange(1, end - first))
+        found += [[{"start": s, "other_start": o, "length": n} for _, s, o, n in x.tolist()] for x in np.split(rows, cuts)]
+    return pd.Series(found, dtype=object)
+
+
+def passages(a: Column, b: Column) -> Column:
+    """The passages that text ``a`` shares with text ``b``, by their start in ``a``.
+
+    Each has its ``start`` in ``a``, its ``other_start`` in ``b`` and its
+    ``length``, in code points. It is a run of neighbouring anchors that ``b``
+    has at the same distances, so it ends at an edit, and one that moved has
+    two different starts. Of anchors that occur repeatedly the first matches the first,
+    the second the second. Equal texts share one passage, the whole; an empty
+    or null text shares none.
+    """
+    return F.pandas_udf(_passages, "array<struct<start:int,other_start:int,length:int>>")(
+        F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
+
+
 def anchors(text: Column) -> Column:
     """Every anchor of a text in order: its position (from 0, in code points)
     and its hash. A null text counts as empty, and an empty one has none."""

@@ -1,9 +1,14 @@
 """The corpus operators on small made-up rows, against brute force, libraries and round trips."""
 
+import base64
+import gzip
+import hashlib
 import itertools
+import json
 import os
 import random
 import re
+import uuid
 import zipfile
 
 import pytest
@@ -51,6 +56,73 @@ def test_anchors_are_found_wherever_a_passage_stands():
     assert found[0] <= found[1]
 
 
+def test_anchors_match_a_plain_loop():
+    text, full = prose(7, 60) + " é日🙂 " * 5, 1 << 64
+
+    def mixed(h):
+        h = (h ^ h >> 32) * int(fingerprints._MIX) % full
+        return h ^ h >> 29
+
+    def small(part):
+        value = 1
+        for i, c in enumerate(part):
+            value = value + ord(c) if i == 0 else (value * int(fingerprints._FACTOR) + ord(c)) % full
+        return mixed(value)
+
+    k, s = fingerprints.K, fingerprints.S
+    want = []
+    for at in range(len(text) - k + 1):
+        inner = [small(text[i : i + s]) for i in range(at, at + k - s + 1)]
+        if min(inner) in (inner[0], inner[-1]):
+            want.append(at)
+    assert fingerprints.find_anchors([text])[1].tolist() == want
+
+
+def test_passages_tell_moved_from_edited_text(spark):
+    one, two, new = prose(11, 200), prose(12, 200), prose(13, 50)
+    pairs = [(one + two, two + one), (one + new + two, one + new[::-1] + two), (one, one), (one, new), ("a b", "a b"),
+             ("a b", "a c"), (None, one), (None, None), ("x " * 3000, "x " * 3000 + "y")]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string").coalesce(1)
+    found = [[tuple(p) for p in r[1]] for r in rows.select(
+        "i", fingerprints.passages(F.col("a"), F.col("b"))).orderBy("i").collect()]
+    for (a, b), passages in zip(pairs, found, strict=True):
+        assert all(a[s : s + n] == b[o : o + n] for s, o, n in passages)
+    long = [[(o - s, n) for s, o, n in x if n > 500] for x in found]
+    assert [d for d, _ in long[0]] == [len(two), -len(one)] and sum(n for _, n in long[0]) > 0.9 * len(one + two)
+    assert [d for d, _ in long[1]] == [0, 0]
+    assert found[2] == [(0, 0, len(one))] and found[4] == [(0, 0, 3)] and found[5] == found[6] == found[7] == []
+    assert long[8][0][0] == 0 and long[8][0][1] > 5900
+
+
+def test_packages_of_other_tools(spark, tmp_path):
+    # A made-up package: two archives, gzipped and plain indexes with sort keys, headings, digests in base 32.
+    def record(url, body):
+        digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+        block = b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n" + body
+        head = (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{uuid.uuid4()}>\r\nWARC-Target-URI: {url}\r\n"
+                f"WARC-Payload-Digest: sha1:{digest}\r\nContent-Type: application/http;msgtype=response\r\n"
+                f"Content-Length: {len(block)}\r\n\r\n")
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
+        for name, index in (("one.warc.gz", "index.cdx.gz"), ("two.warc.gz", "more.cdxj")):
+            records = [record(f"http://{name}/{i}", f"page {i} of {name}".encode()) for i in range(3)]
+            lines, at = ['!meta 0 {"format": "cdxj"}'], 0
+            for i, r in enumerate(records):
+                lines.append(f'gz,warc)/{i} 20250101000000 ' + json.dumps(
+                    {"offset": str(at), "length": str(len(r)), "filename": name}))
+                at += len(r)
+            data = "\n".join(lines).encode()
+            package.writestr(f"archive/{name}", b"".join(records))
+            package.writestr(f"indexes/{index}", gzip.compress(data) if index.endswith("gz") else data,
+                             zipfile.ZIP_STORED if index.endswith("gz") else zipfile.ZIP_DEFLATED)
+    rows = archives.read_packages(spark.createDataFrame([(str(tmp_path / "other.wacz"),)], "path string")).collect()
+    assert {(r["url"], r["payload"].decode()) for r in rows} == {
+        (f"http://{n}/{i}", f"page {i} of {n}") for n in ("one.warc.gz", "two.warc.gz") for i in range(3)}
+    assert all(r["payload_digest"] == hashlib.sha1(r["payload"]).hexdigest() and r["key"] is None
+               and r["payload_bytes"] == len(r["payload"]) for r in rows)
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "é" * 600
     html = [long, long, long, "short", "short", None, ""]
