@@ -23,6 +23,7 @@ from curveworks.plans import backfill as bf
 from curveworks.plans import curves as cv
 from curveworks.plans import folder as fd
 from curveworks.plans import nightly as nt
+from curveworks.plans import prices as pr
 from curveworks.plans import publish as pub
 from curveworks.plans import release as rl
 from curveworks.plans import strict as st
@@ -34,6 +35,7 @@ from curveworks.sources import reports as rep
 from curveworks.sources import snapshots as snap
 from curveworks.sources.tables import read_table
 from curveworks.spec import DEFAULT_SPEC
+from curveworks.streaming import pages as page_stream
 
 SNAPSHOT_NAME = "Combined Output"
 
@@ -440,6 +442,38 @@ def published_release(spark: SparkSession, root: str, dest: str | None = None) -
     return rl.release_contents(spark, dest)
 
 
+def price_store(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Merge the prices of all pages, then those of all snapshot files, into one
+    stored table; the table as read back."""
+    dest = dest or scratch_path(spark, "price-store")
+    for captures in pr.all_captures(spark, root):
+        pr.merge_prices(spark, captures, dest)
+    return pr.stored_prices(spark, dest)
+
+
+def history_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every price of the combined history against all that was captured."""
+    aside = scratch_path(spark, "captures")
+    pages, files = pr.all_captures(spark, root)
+    pages.unionByName(files).write.parquet(aside)
+    return pr.history_audit(combined_history(spark, root), spark.read.schema(pages.schema).parquet(aside))
+
+
+def live_page_ingest(spark: SparkSession, root: str, dest: str | None = None, idle_minutes: int = 30) -> DataFrame:
+    """Follow the captured pages as a stream; every run as last landed."""
+    dest = dest or scratch_path(spark, "live-pages")
+    # A pattern, since a file stream can't name a table that is a single file.
+    source = f"{root.rstrip('/')}/quote_pages.parque[t]"
+    page_stream.follow_pages(spark, source, f"{dest}/state", f"{dest}/checkpoint", idle_minutes)
+    return page_stream.landed_runs(spark, f"{dest}/state")
+
+
+def shared_folder_landing(spark: SparkSession, root: str, dest: str | None = None, name: str = SNAPSHOT_NAME,
+                          writers: int = 4) -> DataFrame:
+    """Land every run in one snapshot folder by several writers at once."""
+    return fd.land_together(spark, root, dest or scratch_path(spark, "shared-folder"), name, writers)
+
+
 # ---- sinks of the collection side --------------------------------------------
 
 def page_archive_sink(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ the folder held before, so a later run picks up where this one ended.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +34,37 @@ def land_pages(spark: SparkSession, root: str, dest: str, name: str) -> DataFram
     that neither the stored folder nor ``dest`` has yet; return the new files."""
     pages = read_table(spark, root, "quote_pages")
     rows = pg.ingest_pages(pg.first_tables(pages))
-    known = [m.select(*ssink.SNAPSHOT_KEY) for m in (
-        snapshot_manifest(read_table(spark, root, "snapshot_files", for_parsing=False)), ssink.written_versions(spark, dest))]
-    versions = ssink.assign_snapshot_versions(ssink.runs_with_rows(pages, rows), known[0].unionByName(known[1]), name)
-    ssink.write_raw_snapshots(spark, rows, versions, dest, name)
+    stored = snapshot_manifest(read_table(spark, root, "snapshot_files", for_parsing=False))
+    ssink.land_snapshots(spark, rows, ssink.runs_with_rows(pages, rows), stored, dest, name)
     return ssink.landed_files(spark, dest, SNAPSHOT_FOLDER)
 
 
+def land_together(spark: SparkSession, root: str, dest: str, name: str = "Combined Output", writers: int = 4) -> DataFrame:
+    """Land every run's pages in ``dest`` by several writers at once, each with
+    runs of its own. Returns the landed runs: their snapshot's identity and
+    ``n_rows``, the rows that its file holds.
+
+    The pages are parsed once; each writer reads its share of the rows. A writer
+    that fails fails the call, and what the others landed stays.
+    """
+    share = F.pmod(F.xxhash64("run_id"), F.lit(writers)).cast("int")
+    rows = pg.ingest_pages(pg.first_tables(read_table(spark, root, "quote_pages"))).withColumn("writer", share)
+    shares = f"{dest}/_shares/{uuid.uuid4().hex}"
+    rows.write.partitionBy("writer").parquet(shares)
+    rows = spark.read.schema(rows.schema).parquet(shares)
+    pages = read_table(spark, root, "quote_pages", for_parsing=False)
+    stored = snapshot_manifest(read_table(spark, root, "snapshot_files", for_parsing=False))
+
+    def land(writer: int) -> None:
+        own = rows.where(F.col("writer") == writer)
+        ssink.land_snapshots(spark, own, ssink.runs_with_rows(pages.where(share == writer), own), stored, dest, name)
+
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(land, range(writers)))
+    return ssink.read_raw_snapshots(spark, dest).groupBy("run_id", *ssink.SNAPSHOT_KEY, "file_name").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+
+
 def folder_parts(spark: SparkSession, root: str, landed: DataFrame) -> list[Part]:
     """The stored snapshot files and the landed ones as parts of one folder."""
     def stored(for_parsing: bool) -> DataFrame:

@@ -70,14 +70,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/curveworks/{purpose}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path``, and a function that makes its paths."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked through the cluster's file system."""
+    fs, make = file_system(spark, path)
+    return bool(fs.exists(make(path)))
 
 
 _SHIPPED: set[str] = set()

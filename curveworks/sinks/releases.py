@@ -15,19 +15,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curveworks.session import file_system
+
 #: How often a number that another writer took meanwhile is given up for the next.
 ATTEMPTS = 100
 
 
-def _file_system(spark: SparkSession, path: str):
-    """The file system of ``path``, and a function that makes its paths."""
-    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
-
-
 def release_numbers(spark: SparkSession, dest: str) -> list[int]:
     """The numbers of the releases in ``dest``, in ascending order."""
-    fs, path = _file_system(spark, dest)
+    fs, path = file_system(spark, dest)
     if not fs.exists(path(dest)):
         return []
     return sorted(int(m[1]) for s in fs.listStatus(path(dest)) if (m := re.fullmatch(r"release-(\d+)", s.getPath().getName())))
@@ -52,7 +48,7 @@ def publish_release(spark: SparkSession, dest: str, tables: dict[str, Callable[[
         df = build(written)
         df.write.parquet(f"{aside}/{name}")
         written[name] = spark.read.schema(df.schema).parquet(f"{aside}/{name}")
-    fs, path = _file_system(spark, dest)
+    fs, path = file_system(spark, dest)
     number = max(release_numbers(spark, dest), default=0)
     for _ in range(ATTEMPTS):
         number += 1

@@ -157,18 +157,21 @@ def _field(header_norm: Column, cells: Column, name: str) -> Column:
     return F.when(idx > 0, F.get(cells, (idx - 1).cast("int")))
 
 
-def _file_fields(files: DataFrame, fields, header_lines: int) -> DataFrame:
+def _file_fields(files: DataFrame, fields, header_lines: int, optional=()) -> DataFrame:
     """Every data line of the files holding all of ``fields`` (normalized
-    header names), with those fields' cells. The header is parsed and each
+    header names), with the cells of those and of the ``optional`` ones (null
+    where a file lacks them). The header is parsed and each
     field's position found once per file, and files lacking a field are
     dropped, before any line is exploded."""
     lines = F.split(F.col("content"), "\n", -1)
     norm = normalized_header(split_csv_line(strip_cr(F.get(lines, 0))))
+    needed = [F.col(f"_i_{c}") for c in fields]
+    fields = (*fields, *optional)
     idx = [f"_i_{c}" for c in fields]
     per_file = files.select(
         "file_id", *[F.array_position(norm, F.lit(c)).cast("int").alias(i) for c, i in zip(fields, idx)],
         lines.alias("_lines"),
-    ).where(F.least(*[F.col(i) for i in idx]) > 0 if len(idx) > 1 else F.col(idx[0]) > 0)
+    ).where(F.least(*needed) > 0 if len(needed) > 1 else needed[0] > 0)
     exploded = per_file.select("file_id", *idx, F.posexplode("_lines").alias("_pos", "_line")).where(
         (F.col("_pos") >= header_lines) & (strip_cr(F.col("_line")) != ""))
     parsed = exploded.select("file_id", (F.col("_pos") + 1).cast("int").alias("line_no"), *idx,
@@ -178,15 +181,16 @@ def _file_fields(files: DataFrame, fields, header_lines: int) -> DataFrame:
 
 
 def clean_quotes(files: DataFrame, header_lines: int = 2, tokens=MISSING_TOKENS,
-                 keep_raw_date: bool = False) -> DataFrame:
-    """The five quote fields of every data line, found by header name.
+                 keep_raw_date: bool = False, optional=()) -> DataFrame:
+    """The five quote fields of every data line, found by header name, and the
+    ``optional`` ones where the file has them.
 
     A file lacking any quote field gives no rows. Empty cells and the
     missing-value tokens are null; the collected date is standardized.
     Repeated lines stay repeated.
     """
-    cells = _file_fields(files, QUOTE_FIELDS, header_lines)
-    out = cells.select("file_id", "line_no", *[blank_to_null(F.col(c), tokens).alias(c) for c in QUOTE_FIELDS])
+    cells = _file_fields(files, QUOTE_FIELDS, header_lines, optional)
+    out = cells.select("file_id", "line_no", *[blank_to_null(F.col(c), tokens).alias(c) for c in (*QUOTE_FIELDS, *optional)])
     if keep_raw_date:
         out = out.withColumn("collected_date_raw", F.col("collected_date"))
     return with_standardized_date(out, "collected_date", "collected_date")
