@@ -12,8 +12,8 @@ so far. Per batch:
    so a batch cut short is redone in full on restart.
 2. For every (snapshot date, name) the batch touches, the latest version is
    recomputed from ``_index`` (pruned to those dates).
-3. Every report (name, report date) claimed before or after by a touched
-   pair is recomputed from ``_candidates`` (the latest versions before the
+3. Every report (name, report date) claimed before or after by a pair whose
+   latest version changed is recomputed from ``_candidates`` (the latest versions before the
    batch) and those of step 2, and rewritten with dynamic partition
    overwrite; a report no candidate claims any more is replaced by a
    tombstone row (null ``pos``), which readers skip.
@@ -26,13 +26,15 @@ stream, so a restart resumes after the last finished batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curveworks.functions.text import snake_name
 from curveworks.operators import context as ctx
 from curveworks.plans.curves import shape_curves, template_projection
-from curveworks.session import path_exists
+from curveworks.session import MOVED_BY_TASKS, file_system, path_exists
 from curveworks.sinks import reports as rsink
 from curveworks.sources.snapshots import clean_quotes, snapshot_manifest
 from curveworks.sources.tables import SCHEMAS
@@ -64,74 +66,85 @@ def _curve_schema(template, spec):
 def process_snapshot_batch(batch: DataFrame, state: str, template, entries, spec: CurveSpec = DEFAULT_SPEC) -> None:
     """Fold one batch of landed snapshot files into the published reports."""
     spark = batch.sparkSession
-    index_path, curves_path, cand_path = f"{state}/_index", f"{state}/_curves", f"{state}/_candidates"
-    reports_path = f"{state}/reports"
-    files = batch.dropDuplicates(["file_id"]).persist()
+    aside = f"{state}/_writing/{uuid.uuid4().hex}"
     try:
-        manifest = snapshot_manifest(files).persist()
-        dates = [r["snapshot_date"] for r in manifest.select("snapshot_date").distinct().collect()]
-        if not dates:
-            return
-        index = _read(spark, index_path, INDEX_SCHEMA)
-        seen = index.where(F.col("snapshot_date").isin(dates)).select("file_id")
-        new_manifest = manifest.join(seen, "file_id", "left_anti")
-        new_files = files.join(new_manifest.select("file_id"), "file_id", "left_semi")
-
-        curves = shape_curves(clean_quotes(new_files), "file_id", spec)
-        projected = template_projection(curves, template, "file_id", spec, extra=("report_date",))
-        projected = projected.join(new_manifest.select("file_id", "snapshot_date"), "file_id")
-        projected.write.mode("append").partitionBy("snapshot_date").parquet(curves_path)
-        heads = curves.where(F.col("pos") == 0).select("file_id", "report_date", F.lit(True).alias("shaped"))
-        (new_manifest.join(heads, "file_id", "left")
+        _fold(batch, state, template, entries, spec, aside)
+    finally:
+        fs, path = file_system(spark, aside)
+        fs.delete(path(aside), True)
+
+
+def _fold(batch: DataFrame, state: str, template, entries, spec: CurveSpec, aside: str) -> None:
+    spark = batch.sparkSession
+    index_path, curves_path, cand_path = f"{state}/_index", f"{state}/_curves", f"{state}/_candidates"
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # A small table that later steps read again and again. Cached, it would keep all its shuffle partitions.
+        df.write.parquet(f"{aside}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{aside}/{name}")
+
+    manifest = stored(snapshot_manifest(batch).dropDuplicates(["file_id"]), "manifest")
+    dates = [r["snapshot_date"] for r in manifest.select("snapshot_date").distinct().collect()]
+    if not dates:
+        return
+    of_dates = F.col("snapshot_date").isin(dates)
+    seen = _read(spark, index_path, INDEX_SCHEMA).where(of_dates).select("file_id")
+    new = stored(manifest.join(seen, "file_id", "left_anti"), "new")
+    if not new.isEmpty():
+        files = batch.select("file_id", "content").join(new.select("file_id"), "file_id", "left_semi").dropDuplicates(["file_id"])
+        curves = template_projection(shape_curves(clean_quotes(files), "file_id", spec), template, "file_id", spec, extra=("report_date",))
+        (curves.join(new.select("file_id", "snapshot_date"), "file_id").repartition("snapshot_date")
+         .write.mode("append").options(**MOVED_BY_TASKS).partitionBy("snapshot_date").parquet(curves_path))
+        # A batch cut short here has left curves that the index doesn't know, and leaves them once more.
+        heads = (spark.read.schema(_curve_schema(template, spec)).parquet(curves_path).where(of_dates & (F.col("pos") == 0))
+                 .select("file_id", "report_date", F.lit(True).alias("shaped")).dropDuplicates(["file_id"]))
+        (new.join(heads, "file_id", "left")
          .select("file_id", "name", "version", "modified_at", "path", "report_date",
                  F.coalesce("shaped", F.lit(False)).alias("shaped"), "snapshot_date")
-         .write.mode("append").partitionBy("snapshot_date").parquet(index_path))
-
-        pairs = manifest.select("snapshot_date", "name").distinct()
-        index = spark.read.schema(INDEX_SCHEMA).parquet(index_path).where(F.col("snapshot_date").isin(dates))
-        best = F.max_by(F.struct("file_id", "version", "report_date", "shaped"), F.struct("version", "modified_at", "path"))
-        latest = (index.join(pairs, ["snapshot_date", "name"], "left_semi").groupBy("snapshot_date", "name")
-                  .agg(best.alias("b")).select("name", "b.file_id", "b.version", "b.report_date", "b.shaped",
-                                                "snapshot_date"))
-        old = _read(spark, cand_path, CANDIDATE_SCHEMA)
-        touched_old = old.join(pairs, ["snapshot_date", "name"], "left_semi")
-        latest = latest.persist()
-        # Every report that a touched pair claimed before or claims now.
-        keys = (touched_old.unionByName(latest).where("shaped").select("name", "report_date").distinct().persist())
-        now = old.join(pairs, ["snapshot_date", "name"], "left_anti").unionByName(latest).where("shaped")
-        cands = _same_report(now, keys, "left_semi")
-        rank = F.struct("snapshot_date", "version")
-        winners = (cands.withColumn("_best", F.max(rank).over(Window.partitionBy("name", "report_date")))
-                   .where(rank == F.col("_best")).select("name", "report_date", "file_id", "snapshot_date"))
-        win_dates = [r["snapshot_date"] for r in winners.select("snapshot_date").distinct().collect()]
-        stored = spark.read.schema(_curve_schema(template, spec)).parquet(curves_path).where(
-            F.col("snapshot_date").isin(win_dates) if win_dates else F.lit(False))
-        rows = (stored.join(winners.select("file_id", "name"), "file_id")
-                .dropDuplicates(["file_id", "pos"]))
-        data = rows.select("name", "report_date", "file_id", "pos", *[snake_name(h) for h in template])
-        empty = _same_report(keys, winners, "left_anti")
-        tombstones = empty.select("name", "report_date", F.lit(None).cast("bigint").alias("file_id"),
-                                  F.lit(None).cast("int").alias("pos"),
-                                  *[F.lit(None).cast(rsink.template_types(template, spec)[h]).alias(snake_name(h))
-                                    for h in template])
-        reports = winners.select(F.col("name").alias("report_name"), "report_date")
-        context = ctx.daily_context(reports, entries, spec.source_label)
-        ctx_tomb = empty.select(F.col("name").alias("report_name"), "report_date",
-                                F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("name"),
-                                F.lit(None).cast("string").alias("href"))
-        rsink.write_daily_reports(data.unionByName(tombstones), context.unionByName(ctx_tomb), reports_path,
-                                  template, spec)
-        # Last, so that a batch cut short still finds what was claimed before it.
-        # Partitioned by (date, name): the overwrite replaces exactly the
-        # pairs this batch touched and keeps every other name of that date.
-        (latest.select("file_id", "version", "report_date", "shaped", "snapshot_date", "name")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_date", "name").parquet(cand_path))
-        keys.unpersist()
-        latest.unpersist()
-        manifest.unpersist()
-    finally:
-        files.unpersist()
+         .repartition("snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(index_path))
+
+    pairs = manifest.select("snapshot_date", "name").distinct()
+    index = spark.read.schema(INDEX_SCHEMA).parquet(index_path).where(of_dates)
+    best = F.max_by(F.struct("file_id", "version", "report_date", "shaped"), F.struct("version", "modified_at", "path"))
+    latest = (index.join(pairs, ["snapshot_date", "name"], "left_semi").groupBy("snapshot_date", "name")
+              .agg(best.alias("b")).select("b.file_id", "b.version", "b.report_date", "b.shaped", "snapshot_date", "name"))
+    old = stored(_read(spark, cand_path, CANDIDATE_SCHEMA), "candidates")
+    # The candidates are written last: a pair whose latest version is one of them already has its reports.
+    latest = stored(latest.join(old.select("snapshot_date", "name", "file_id"), ["snapshot_date", "name", "file_id"], "left_anti")
+                    .select(*old.columns), "latest")
+    if latest.isEmpty():
+        return
+    # Every report that a touched pair claimed before or claims now.
+    touched_old = old.join(latest, ["snapshot_date", "name"], "left_semi").select(*old.columns)
+    keys = stored(touched_old.unionByName(latest).where("shaped").select("name", "report_date").distinct(), "keys")
+    now = old.join(latest, ["snapshot_date", "name"], "left_anti").select(*old.columns).unionByName(latest).where("shaped")
+    rank = F.struct("snapshot_date", "version")
+    winners = stored(_same_report(now, keys, "left_semi")
+                     .withColumn("_best", F.max(rank).over(Window.partitionBy("name", "report_date")))
+                     .where(rank == F.col("_best")).select("name", "report_date", "file_id", "snapshot_date"), "winners")
+    win_dates = [r["snapshot_date"] for r in winners.select("snapshot_date").distinct().collect()]
+    rows = (spark.read.schema(_curve_schema(template, spec)).parquet(curves_path)
+            .where(F.col("snapshot_date").isin(win_dates) if win_dates else F.lit(False))
+            .join(winners.select("file_id", "name"), "file_id").dropDuplicates(["file_id", "pos"]))
+    data = rows.select("name", "report_date", "file_id", "pos", *[snake_name(h) for h in template])
+    empty = _same_report(keys, winners, "left_anti")
+    tombstones = empty.select("name", "report_date", F.lit(None).cast("bigint").alias("file_id"),
+                              F.lit(None).cast("int").alias("pos"),
+                              *[F.lit(None).cast(rsink.template_types(template, spec)[h]).alias(snake_name(h))
+                                for h in template])
+    reports = winners.select(F.col("name").alias("report_name"), "report_date")
+    context = ctx.daily_context(reports, entries, spec.source_label)
+    ctx_tomb = empty.select(F.col("name").alias("report_name"), "report_date",
+                            F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("name"),
+                            F.lit(None).cast("string").alias("href"))
+    rsink.write_daily_reports(data.unionByName(tombstones), context.unionByName(ctx_tomb), f"{state}/reports",
+                              template, spec)
+    # Last, so that a batch cut short still finds what was claimed before it.
+    # Partitioned by (date, name): the overwrite replaces exactly the
+    # pairs this batch touched and keeps every other name of that date.
+    (latest.repartition(spark.sparkContext.defaultParallelism, "snapshot_date", "name")
+     .write.mode("overwrite").options(partitionOverwriteMode="dynamic", **MOVED_BY_TASKS)
+     .partitionBy("snapshot_date", "name").parquet(cand_path))
 
 
 def start_incremental_ingest(spark: SparkSession, landing: str, state: str, checkpoint: str, template, entries,
